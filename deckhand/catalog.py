@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckhand.plans import affinity
+from deckhand.plans import affinity, audiences, program
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,29 @@ JOBS: list[Job] = [
         affinity.BUYER_AFFINITY_BY_GMV_SQL),
     Job("buyer_affinity_by_orders", affinity.run_buyer_affinity_by_orders,
         affinity.BUYER_AFFINITY_BY_ORDERS_SQL),
+    Job("buyer_purchase_history", audiences.run_buyer_purchase_history,
+        audiences.BUYER_PURCHASE_HISTORY_SQL),
+    Job("direct_order_values", audiences.run_direct_order_values, audiences.DIRECT_ORDER_VALUES_SQL),
+    Job("recent_orders", audiences.run_recent_orders, audiences.RECENT_ORDERS_SQL),
+    Job("contact_directory", audiences.run_contact_directory, audiences.CONTACT_DIRECTORY_SQL),
+    Job("seller_gmv_cohorts", audiences.run_seller_gmv_cohorts, audiences.SELLER_GMV_COHORTS_SQL,
+        ordered=True),
+    Job("contacted_sellers", audiences.run_contacted_sellers, audiences.CONTACTED_SELLERS_SQL),
+    Job("open_deal_sellers", audiences.run_open_deal_sellers, audiences.OPEN_DEAL_SELLERS_SQL),
+    Job("direct_seller_count", audiences.run_direct_seller_count, audiences.DIRECT_SELLER_COUNT_SQL),
+    Job("roster_resolution", program.run_roster_resolution, program.ROSTER_RESOLUTION_SQL),
+    Job("program_roster_sellers", program.run_program_roster_sellers,
+        program.PROGRAM_ROSTER_SELLERS_SQL),
+    Job("program_buyers", program.run_program_buyers, program.PROGRAM_BUYERS_SQL),
+    Job("line_buyer_count", program.run_line_buyer_count, program.LINE_BUYER_COUNT_SQL),
+    Job("cohort_order_amounts", program.run_cohort_order_amounts, program.COHORT_ORDER_AMOUNTS_SQL),
+    Job("pre_post_summary", program.run_pre_post_summary),
+    Job("seller_pre_post_lift", program.run_seller_pre_post_lift, program.SELLER_PRE_POST_LIFT_SQL,
+        ordered=True),
+    Job("program_daily_sales", program.run_program_daily_sales),
+    Job("filter_events", program.run_filter_events, program.FILTER_EVENTS_SQL),
+    Job("filter_funnel", program.run_filter_funnel, program.FILTER_FUNNEL_SQL),
+    Job("funnel_baseline", program.run_funnel_baseline, program.FUNNEL_BASELINE_SQL),
 ]
 
 
