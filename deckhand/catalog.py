@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckhand.plans import affinity, audiences, program
+from deckhand.plans import affinity, audiences, forecast, program
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,19 @@ JOBS: list[Job] = [
     Job("filter_events", program.run_filter_events, program.FILTER_EVENTS_SQL),
     Job("filter_funnel", program.run_filter_funnel, program.FILTER_FUNNEL_SQL),
     Job("funnel_baseline", program.run_funnel_baseline, program.FUNNEL_BASELINE_SQL),
+    Job("weekly_demand_features", forecast.run_weekly_demand_features,
+        forecast.WEEKLY_DEMAND_FEATURES_SQL),
+    Job("weekly_promo_features", forecast.run_weekly_promo_features),
+    Job("weekly_view_features", forecast.run_weekly_view_features),
+    Job("weekly_cart_features", forecast.run_weekly_cart_features, forecast.WEEKLY_CART_FEATURES_SQL),
+    Job("weekly_model_table", forecast.run_weekly_model_table),
+    Job("quarterly_demand_features", forecast.run_quarterly_demand_features),
+    Job("price_dynamics", forecast.run_price_dynamics, forecast.PRICE_DYNAMICS_SQL),
+    Job("quarterly_supply_features", forecast.run_quarterly_supply_features,
+        forecast.QUARTERLY_SUPPLY_FEATURES_SQL),
+    Job("quarterly_view_features", forecast.run_quarterly_view_features),
+    Job("quarterly_cart_features", forecast.run_quarterly_cart_features),
+    Job("quarterly_model_table", forecast.run_quarterly_model_table),
 ]
 
 
