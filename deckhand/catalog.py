@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckhand.plans import affinity, audiences, forecast, program
+from deckhand.plans import affinity, audiences, forecast, pricing, program
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,17 @@ JOBS: list[Job] = [
     Job("quarterly_view_features", forecast.run_quarterly_view_features),
     Job("quarterly_cart_features", forecast.run_quarterly_cart_features),
     Job("quarterly_model_table", forecast.run_quarterly_model_table),
+    Job("price_delta_same_seller", pricing.run_price_delta_same_seller,
+        pricing.PRICE_DELTA_SAME_SELLER_SQL),
+    Job("price_delta_any_seller", pricing.run_price_delta_any_seller,
+        pricing.PRICE_DELTA_ANY_SELLER_SQL),
+    Job("repurchase_pairs", pricing.run_repurchase_pairs),
+    Job("price_premium", pricing.run_price_premium, pricing.PRICE_PREMIUM_SQL),
+    Job("price_quartile_buckets", pricing.run_price_quartile_buckets,
+        pricing.PRICE_QUARTILE_BUCKETS_SQL),
+    Job("approx_price_quartiles", pricing.run_approx_price_quartiles),
+    Job("buyer_cohort_retention", pricing.run_buyer_cohort_retention,
+        pricing.BUYER_COHORT_RETENTION_SQL),
 ]
 
 
