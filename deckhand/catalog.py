@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckhand.plans import affinity, audiences, forecast, pricing, program
+from deckhand.plans import affinity, audiences, competition, forecast, pricing, program
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,14 @@ JOBS: list[Job] = [
     Job("approx_price_quartiles", pricing.run_approx_price_quartiles),
     Job("buyer_cohort_retention", pricing.run_buyer_cohort_retention,
         pricing.BUYER_COHORT_RETENTION_SQL),
+    Job("listing_competition", competition.run_listing_competition,
+        competition.LISTING_COMPETITION_SQL),
+    Job("sku_day_share", competition.run_sku_day_share, competition.SKU_DAY_SHARE_SQL),
+    Job("competition_panel", competition.run_competition_panel),
+    Job("program_competition_panel", competition.run_program_competition_panel),
+    Job("demand_competition_panel", competition.run_demand_competition_panel,
+        competition.DEMAND_COMPETITION_PANEL_SQL),
+    Job("high_demand_competition_panel", competition.run_high_demand_competition_panel),
 ]
 
 

@@ -97,3 +97,22 @@ def current_members(roster: DataFrame, sellers: DataFrame, as_of: dt.date) -> Da
     terms = normalised_terms(roster, "trim_lower").filter(active_on(F.lit(as_of)))
     return sellers.select(F.col("id").alias("seller_id"), F.lower(F.trim("key")).alias("norm_key")) \
         .join(F.broadcast(terms.select("norm_key")), "norm_key", "left_semi").select("seller_id")
+
+
+def member_since(roster: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per roster-listed seller (exact key): the first day it counts as a program member.
+
+    A roster row without a parsed activation makes the seller a member on every day
+    (``member_from`` is NULL and ``always`` true); otherwise the earliest activation.
+    """
+    acts = roster_activations(roster, sellers)
+    return acts.groupBy("seller_id").agg(
+        F.max(F.col("activation_date").isNull()).alias("always"),
+        F.min("activation_date").alias("member_from"),
+    )
+
+
+def member_on(day: Column) -> Column:
+    """0/1 program flag on ``day`` for a row joined (left) to :func:`member_since`."""
+    return F.when(F.coalesce(F.col("always"), F.lit(False)) | (F.col("member_from") <= day), 1) \
+        .otherwise(0)
