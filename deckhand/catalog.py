@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckhand.plans import affinity, audiences, competition, forecast, pricing, program
+from deckhand.plans import affinity, audiences, competition, forecast, pricing, program, sellers
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,10 @@ JOBS: list[Job] = [
     Job("demand_competition_panel", competition.run_demand_competition_panel,
         competition.DEMAND_COMPETITION_PANEL_SQL),
     Job("high_demand_competition_panel", competition.run_high_demand_competition_panel),
+    Job("seller_period_metrics", sellers.run_seller_period_metrics,
+        sellers.SELLER_PERIOD_METRICS_SQL),
+    Job("seller_profile", sellers.run_seller_profile),
+    Job("seller_profile_refresh", sellers.run_seller_profile_refresh),
 ]
 
 

@@ -34,8 +34,8 @@ from deckhand.session import shared_dir
 from deckhand.sources import Tables
 
 LINE = "Magic"
-COHORT_TEXT = "2025-06-12"
-COHORT_DATE = dt.date(2025, 6, 12)
+COHORT_TEXT = "2025-06-11"
+COHORT_DATE = dt.date(2025, 6, 11)
 PERIOD_START = dt.date(2025, 1, 1)
 PERIOD_END = dt.date(2025, 12, 31)
 FUNNEL_FILTER = "WPN Store"
@@ -365,7 +365,7 @@ COHORT_ORDER_AMOUNTS_SQL = """
 SELECT DISTINCT r.seller_key, so.product_amount_usd
 FROM program_roster r JOIN sellers s ON s.key = r.seller_key
 JOIN seller_orders so ON so.seller_id = s.id
-WHERE r.wpn_activation_date = '2025-06-12' AND so.seller_order_status = 'Complete'
+WHERE r.wpn_activation_date = '2025-06-11' AND so.seller_order_status = 'Complete'
   AND so.id IN (SELECT seller_order_id FROM order_items WHERE product_line = 'Magic')
 """
 
@@ -373,13 +373,13 @@ SELLER_PRE_POST_LIFT_SQL = f"""
 WITH cohort AS (
   SELECT DISTINCT s.id AS seller_id, s.key AS seller_key
   FROM program_roster r JOIN sellers s ON s.key = r.seller_key
-  WHERE {_LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} = DATE '2025-06-12'
+  WHERE {_LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} = DATE '2025-06-11'
 ), agg AS (
   SELECT c.seller_id, c.seller_key,
-    CAST(coalesce(sum(CASE WHEN so.ordered_at_et::DATE >= DATE '2025-03-12'
-         AND so.ordered_at_et::DATE < DATE '2025-06-12' THEN so.order_amount_usd END), 0) AS DECIMAL(28,2)) AS pre_gmv,
-    CAST(coalesce(sum(CASE WHEN so.ordered_at_et::DATE >= DATE '2025-06-12'
-         AND so.ordered_at_et::DATE < DATE '2025-09-12' THEN so.order_amount_usd END), 0) AS DECIMAL(28,2)) AS post_gmv
+    CAST(coalesce(sum(CASE WHEN so.ordered_at_et::DATE >= DATE '2025-03-11'
+         AND so.ordered_at_et::DATE < DATE '2025-06-11' THEN so.order_amount_usd END), 0) AS DECIMAL(28,2)) AS pre_gmv,
+    CAST(coalesce(sum(CASE WHEN so.ordered_at_et::DATE >= DATE '2025-06-11'
+         AND so.ordered_at_et::DATE < DATE '2025-09-11' THEN so.order_amount_usd END), 0) AS DECIMAL(28,2)) AS post_gmv
   FROM cohort c LEFT JOIN seller_orders so ON so.seller_id = c.seller_id AND so.seller_order_status = 'Complete'
   GROUP BY c.seller_id, c.seller_key
 )
