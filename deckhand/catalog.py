@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckhand.plans import affinity, audiences, competition, forecast, pricing, program, sellers
+from deckhand.plans import (
+    affinity, audiences, badges, competition, forecast, pricing, program, sellers,
+)
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,9 @@ JOBS: list[Job] = [
         sellers.SELLER_PERIOD_METRICS_SQL),
     Job("seller_profile", sellers.run_seller_profile),
     Job("seller_profile_refresh", sellers.run_seller_profile_refresh),
+    Job("badge_combinations", badges.run_badge_combinations),
+    Job("badge_gmv_share", badges.run_badge_gmv_share),
+    Job("badge_lift", badges.run_badge_lift),
 ]
 
 

@@ -65,12 +65,14 @@ def roster_activations(roster: DataFrame, sellers: DataFrame) -> DataFrame:
         rows, "seller_key")
 
 
-def normalised_terms(roster: DataFrame, key_rule: str = "trim_lower") -> DataFrame:
+def normalised_terms(roster: DataFrame, key_rule: str = "trim_lower",
+                     require_activation: bool = True) -> DataFrame:
     """One row per normalised key: earliest activation and latest deactivation.
 
     ``key_rule`` is ``trim_lower`` or ``pad8`` (trim, pad to 8 with zeros, lower).
-    Rows without a key, or without a parsed activation, are dropped first; ``max``
-    skips NULL, so a later blank deactivation does not reopen a closed term.
+    Rows without a key (and, with ``require_activation``, without a parsed activation)
+    are dropped first; ``max`` skips NULL, so a later blank deactivation does not
+    reopen a closed term.
     """
     key = F.lower(F.trim("seller_key")) if key_rule == "trim_lower" else normalise_key("seller_key")
     return (
@@ -79,7 +81,8 @@ def normalised_terms(roster: DataFrame, key_rule: str = "trim_lower") -> DataFra
             parse_loose_date("wpn_activation_date").alias("activation_date"),
             parse_loose_date("wpn_deactivation_date").alias("deactivation_date"),
         )
-        .filter(F.col("norm_key").isNotNull() & F.col("activation_date").isNotNull())
+        .filter(F.col("norm_key").isNotNull()
+                & (F.col("activation_date").isNotNull() | F.lit(not require_activation)))
         .groupBy("norm_key")
         .agg(F.min("activation_date").alias("first_activation"),
              F.max("deactivation_date").alias("last_deactivation"))
