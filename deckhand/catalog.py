@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckhand.plans import (
     affinity, audiences, badges, competition, forecast, pricing, program, sellers,
 )
+from deckhand.sources import loads
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,10 @@ JOBS: list[Job] = [
     Job("badge_combinations", badges.run_badge_combinations),
     Job("badge_gmv_share", badges.run_badge_gmv_share),
     Job("badge_lift", badges.run_badge_lift),
+    Job("order_facts_load", loads.run_order_facts_load, loads.ORDER_FACTS_LOAD_SQL),
+    Job("clickstream_load", loads.run_clickstream_load, loads.CLICKSTREAM_LOAD_SQL),
+    Job("inventory_snapshot_merge", loads.run_inventory_snapshot_merge,
+        loads.INVENTORY_SNAPSHOT_MERGE_SQL),
 ]
 
 
