@@ -16,6 +16,7 @@ from deckhand.plans import (
     affinity, audiences, badges, competition, forecast, pricing, program, sellers,
 )
 from deckhand.sources import loads
+from deckhand.streaming import events
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,11 @@ JOBS: list[Job] = [
     Job("clickstream_load", loads.run_clickstream_load, loads.CLICKSTREAM_LOAD_SQL),
     Job("inventory_snapshot_merge", loads.run_inventory_snapshot_merge,
         loads.INVENTORY_SNAPSHOT_MERGE_SQL),
+    Job("streaming_view_counts", events.streaming_view_counts, events.STREAMING_VIEW_COUNTS_SQL),
+    Job("streaming_inventory_floor", events.streaming_inventory_floor,
+        events.STREAMING_INVENTORY_FLOOR_SQL),
+    Job("streaming_funnel_sessions", events.streaming_funnel_sessions),
+    Job("approx_distinct_viewers", events.run_approx_distinct_viewers),
 ]
 
 
