@@ -106,6 +106,7 @@ JOBS: list[Job] = [
         events.STREAMING_INVENTORY_FLOOR_SQL),
     Job("streaming_funnel_sessions", events.streaming_funnel_sessions),
     Job("approx_distinct_viewers", events.run_approx_distinct_viewers),
+    Job("weekly_features_incremental", forecast.run_weekly_features_incremental),
 ]
 
 
