@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deckhand.plans import (
-    affinity, audiences, badges, competition, forecast, pricing, program, sellers,
+    affinity, audiences, badges, competition, demand_model, forecast, pricing, program, sellers,
 )
 from deckhand.sources import loads
 from deckhand.streaming import events
@@ -107,6 +107,7 @@ JOBS: list[Job] = [
     Job("streaming_funnel_sessions", events.streaming_funnel_sessions),
     Job("approx_distinct_viewers", events.run_approx_distinct_viewers),
     Job("weekly_features_incremental", forecast.run_weekly_features_incremental),
+    Job("weekly_demand_forecast", demand_model.run_weekly_demand_forecast),
 ]
 
 
