@@ -122,11 +122,18 @@ def as_decimal(c: ColumnOrName) -> Column:
 def ratio_half_up(num: ColumnOrName, den: ColumnOrName, scale: int) -> Column:
     """``num / den`` rounded half-up to ``scale`` decimals, as a double; NULL when den is 0.
 
-    The division is done in decimal arithmetic so that the rounding is exact.
+    For non-negative amounts with at most two decimals (money, counts).  The quotient
+    is formed once, in integer hundredths, as ``(2 * n * 10^scale + d) div (2 * d)``,
+    so it is rounded exactly once; a decimal division would first round to its own
+    result scale and could then round a second time.
     """
-    n = _c(num).cast("decimal(30,2)")
-    d = _c(den).cast("decimal(30,2)")
-    return F.when(d != 0, F.round(n / d, scale)).cast("double")
+    n = (_c(num).cast("decimal(30,2)") * 100).cast("decimal(38,0)")
+    d = (_c(den).cast("decimal(30,2)") * 100).cast("decimal(38,0)")
+    step = 10 ** scale
+    units = n * F.lit(2 * step).cast("decimal(20,0)") + d
+    twice = d * 2
+    whole = (units - units % twice) / twice
+    return F.when(d != 0, whole.cast("double") / step)
 
 
 def div_positive(num: ColumnOrName, den: ColumnOrName) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from deckhand.functions.columns import normalise_key, parse_loose_date
 from deckhand.operators.membership import bounded_broadcast, listed_sellers
-from deckhand.session import shared_dir
+from deckhand.session import output_dir
 from deckhand.sources import Tables
 
 LINE = "Magic"
@@ -85,7 +85,7 @@ def write_roster_resolution(resolved: DataFrame, out_dir: str) -> tuple[str, str
 
 
 def run_roster_resolution(spark: SparkSession, root: str) -> DataFrame:
-    out_dir = f"{shared_dir(spark)}/tables"
+    out_dir = output_dir(spark, "tables", "roster", root)
     ok_path, bad_path = write_roster_resolution(roster_resolution(Tables(spark, root)), out_dir)
     return spark.read.parquet(ok_path).unionByName(spark.read.parquet(bad_path))
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.functions.columns import GAME_BUCKETS, game_match, game_other, parse_loose_date
-from deckhand.session import shared_dir
+from deckhand.session import output_dir
 from deckhand.sources import Tables
 
 PERIOD_START = dt.date(2025, 4, 1)
@@ -221,7 +221,7 @@ def run_seller_profile(spark: SparkSession, root: str) -> DataFrame:
 def run_seller_profile_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Store last year's profile, then refresh with the current period over it."""
     t = Tables(spark, root)
-    table_dir = f"{shared_dir(spark)}/tables/seller_profile"
+    table_dir = output_dir(spark, "tables", "seller_profile", root)
     refresh_seller_profile(t, table_dir, dt.date(2024, 4, 1), dt.date(2025, 4, 1), dt.date(2025, 4, 1))
     return refresh_seller_profile(t, table_dir)
 

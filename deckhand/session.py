@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,3 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
     elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
+
+
+def output_dir(spark: SparkSession, kind: str, name: str, source: str) -> str:
+    """``<shared>/<kind>/<name>-<tag>``: the folder a job writes for one input folder.
+
+    The tag is a hash of ``source``, so reruns over the same input reuse (and
+    overwrite) the same tables, while different inputs never mix their partitions.
+    """
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{kind}/{name}-{tag}"

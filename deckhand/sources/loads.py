@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckhand.session import shared_dir
+from deckhand.session import output_dir
 from deckhand.sources.tables import Tables
 
 
@@ -110,7 +110,7 @@ def load_order_facts(t: Tables, out_dir: str) -> DataFrame:
 
 
 def run_order_facts_load(spark: SparkSession, root: str) -> DataFrame:
-    return load_order_facts(Tables(spark, root), f"{shared_dir(spark)}/tables/order_facts")
+    return load_order_facts(Tables(spark, root), output_dir(spark, "tables", "order_facts", root))
 
 
 # Clickstream -----------------------------------------------------------------------------------
@@ -146,7 +146,7 @@ def load_clickstream(t: Tables, out_dir: str) -> DataFrame:
 
 
 def run_clickstream_load(spark: SparkSession, root: str) -> DataFrame:
-    return load_clickstream(Tables(spark, root), f"{shared_dir(spark)}/tables/clickstream")
+    return load_clickstream(Tables(spark, root), output_dir(spark, "tables", "clickstream", root))
 
 
 # Inventory ---------------------------------------------------------------------------------------
@@ -173,7 +173,7 @@ def merge_inventory_snapshots(snapshots: DataFrame, table_dir: str) -> DataFrame
 
 def run_inventory_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge_inventory_snapshots(Tables(spark, root).seller_inventory_daily,
-                                     f"{shared_dir(spark)}/tables/inventory_daily")
+                                     output_dir(spark, "tables", "inventory_daily", root))
 
 
 ORDER_FACTS_LOAD_SQL = """

@@ -8,9 +8,9 @@ Jobs
 
 Counting streams use stateful aggregations in update mode.  Repeated deliveries are
 removed by ``dropDuplicates`` on the event id before counting; no watermark is set
-on them, so an event counts however late it arrives (the de-duplication state keeps
-every id seen, which the RocksDB state store holds on executor disk, partitioned by
-key).  Each micro-batch's updated rows go through ``foreachBatch`` into a table
+on them, so an event counts however late it arrives.  The de-duplication state keeps
+every id seen, partitioned by key across executors; on a cluster, configure the
+RocksDB state store provider so that state lives on executor disk, not in memory.  Each micro-batch's updated rows go through ``foreachBatch`` into a table
 partitioned by batch id with dynamic partition overwrite: a batch replayed after a
 failure rewrites its own partition, and the checkpoint records which batches are
 done, so a restart neither loses nor double-counts events.  The current result is
@@ -24,13 +24,11 @@ over the whole table, which is what the job returns.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.functions.columns import viewer_id
-from deckhand.session import shared_dir
+from deckhand.session import output_dir
 from deckhand.sources import Tables, stream_table
 
 SESSION_GAP = "30 minutes"
@@ -39,8 +37,7 @@ SESSION_WATERMARK = "1 day"
 
 def _run_dir(spark: SparkSession, name: str, root: str) -> str:
     """Checkpoint and sink folder of one job over one input folder."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/{name}-{tag}"
+    return output_dir(spark, "streams", name, root)
 
 
 def _batch_sink(table_dir: str):

@@ -37,3 +37,21 @@ def duck(root):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    return f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/odd"
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    import duckdb
+
+    con = duckdb.connect()
+    for name in SCHEMAS:
+        path = f"{odd_root}/{name}.parquet"
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    yield con
+    con.close()
