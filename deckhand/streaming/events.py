@@ -159,8 +159,8 @@ def _session_measures() -> list[Column]:
 
 def _session_columns(df: DataFrame) -> DataFrame:
     return df.select(
-        "user_id", F.col("session.start").alias("session_start"),
-        F.col("session.end").alias("session_end"), "events", "filter_events", "cart_events",
+        "user_id", F.col("session.start").cast("timestamp_ntz").alias("session_start"),
+        F.col("session.end").cast("timestamp_ntz").alias("session_end"), "events", "filter_events", "cart_events",
         "order_events", F.when(F.col("order_events") > 0, 1).otherwise(0).alias("converted"))
 
 
@@ -173,8 +173,13 @@ def funnel_sessions(log: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
 def funnel_session_stream(log: DataFrame, gap: str = SESSION_GAP,
                           watermark: str = SESSION_WATERMARK) -> DataFrame:
-    """The streaming form: closed sessions once the watermark passes their end."""
-    dedup = log.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(["id"])
+    """The streaming form: closed sessions once the watermark passes their end.
+
+    Watermarks need a zoned timestamp, so the wall-clock arrival time is read in the
+    session time zone for the stream and the session bounds are turned back after.
+    """
+    dedup = log.withColumn("received_at", F.col("received_at").cast("timestamp")) \
+        .withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(["id"])
     return _session_columns(dedup.groupBy("user_id", F.session_window("received_at", gap)
                                           .alias("session")).agg(*_session_measures()))
 
