@@ -23,8 +23,14 @@ from deckhand.sources.tables import Tables
 
 
 def _write_by_day(df: DataFrame, path: str, day_col: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+    """Write ``df`` partitioned by ``day_col``, replacing only the days it holds.
+
+    The rebalance hint shuffles rows by day and lets adaptive execution size the
+    write tasks: small days are packed together and a very large day is split over
+    several tasks, so a day is a few files instead of one file per upstream task.
+    """
+    (df.hint("rebalance", day_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
 
 
 # Order facts ------------------------------------------------------------------------------
