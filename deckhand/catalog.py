@@ -108,6 +108,7 @@ JOBS: list[Job] = [
     Job("approx_distinct_viewers", events.run_approx_distinct_viewers),
     Job("weekly_features_incremental", forecast.run_weekly_features_incremental),
     Job("weekly_demand_forecast", demand_model.run_weekly_demand_forecast),
+    Job("table_preview", audiences.run_table_preview, audiences.TABLE_PREVIEW_SQL),
 ]
 
 

@@ -10,6 +10,7 @@ Jobs
 ``contacted_sellers``       seller businesses reached by a completed meeting or call.
 ``open_deal_sellers``       businesses with an open deal in chosen sales pipelines.
 ``direct_seller_count``     number of sellers enrolled in Direct.
+``table_preview``           the first rows of any source table, in key order.
 
 Every cutoff is an argument (``as_of``), never the clock, so a rerun is reproducible.
 Filters are plain column predicates, so they reach the Parquet scan as pushed filters.
@@ -172,6 +173,20 @@ def direct_seller_count(t: Tables) -> DataFrame:
         F.countDistinct("id").alias("direct_sellers"))
 
 
+def table_preview(t: Tables, table: str = "order_items", n: int = 100) -> DataFrame:
+    """The first ``n`` rows of a source table in key order, all columns.
+
+    Sorting by the table's first column (its unique id) makes the preview repeatable;
+    Spark plans ``orderBy`` plus ``limit`` as a top-n, so each task keeps only ``n`` rows.
+    """
+    df = getattr(t, table)
+    return df.orderBy(F.col(df.columns[0]).asc_nulls_last()).limit(n)
+
+
+def run_table_preview(spark: SparkSession, root: str) -> DataFrame:
+    return table_preview(Tables(spark, root))
+
+
 def run_buyer_purchase_history(spark: SparkSession, root: str) -> DataFrame:
     return buyer_purchase_history(Tables(spark, root))
 
@@ -267,3 +282,5 @@ WHERE deal_pipeline_id IN ('seller_growth', 'direct_onboarding', 'store_program'
 """
 
 DIRECT_SELLER_COUNT_SQL = "SELECT count(DISTINCT id) AS direct_sellers FROM sellers WHERE is_direct"
+
+TABLE_PREVIEW_SQL = "SELECT * FROM order_items ORDER BY id NULLS LAST LIMIT 100"

@@ -110,6 +110,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a spreadsheet export (for example the program roster) as text with a header.
+
+    The declared schema is applied, so no sampling pass infers types; loose values such
+    as dates stay text for the jobs to parse.
+    """
+    return spark.read.schema(SCHEMAS[name]).option("header", True).csv(path)
+
+
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Read the files of one table under ``root`` as a stream, with its declared schema.
 

@@ -118,3 +118,14 @@ def test_interval_label_is_half_open_and_keeps_overlaps(spark):
     ], "name string, start_ts timestamp_ntz, end_ts timestamp_ntz")
     got = sorted((r["id"], r["name"]) for r in label_intervals(ev, "ts", promos).collect())
     assert got == [(1, None), (2, "a"), (3, "b"), (4, "a"), (4, "b")]
+
+
+def test_roster_csv_keeps_loose_text(spark, tmp_path):
+    from deckhand.sources import read_csv_table
+
+    path = tmp_path / "roster.csv"
+    path.write_text("seller_key,wpn_activation_date,wpn_deactivation_date,test_group\n"
+                    " AFF0F2B5 ,6/8/2024,N/A,A\n00766c8c,2024-06-05,,\n")
+    rows = read_csv_table(spark, str(path), "program_roster").collect()
+    assert [r["wpn_activation_date"] for r in rows] == ["6/8/2024", "2024-06-05"]
+    assert rows[0]["seller_key"] == " AFF0F2B5 " and rows[1]["wpn_deactivation_date"] is None
