@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.functions.columns import viewer_id
+from deckhand.operators.joins import null_safe_join
 from deckhand.session import output_dir
 from deckhand.sources import Tables, stream_table
 
@@ -62,15 +63,6 @@ def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str], value:
     return rows.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left").select(left["*"], *[right[c] for c in right.columns
-                                                            if c not in keys])
-
-
 # View counts ------------------------------------------------------------------------------------
 
 def view_count_streams(views: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +91,7 @@ def view_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
     keys = ["product_id", "hour"]
     views = latest_per_key(spark, f"{out_dir}/views", keys, "views")
     viewers = latest_per_key(spark, f"{out_dir}/viewers", keys, "viewers")
-    return _null_safe_join(views, viewers, keys).select(
+    return null_safe_join(views, viewers, keys, "left").select(
         "product_id", "hour", "views", F.coalesce(F.col("viewers"), F.lit(0)).alias("viewers"))
 
 
