@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckhand.functions.columns import GAME_BUCKETS, game_match, game_other, parse_loose_date
+from deckhand.functions.columns import game_match, game_other, parse_loose_date
 from deckhand.session import output_dir
 from deckhand.sources import Tables
 
