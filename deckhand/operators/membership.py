@@ -33,7 +33,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged.
 
-    Only for reference tables (roster, promotion lists, small summaries): the row
+    Only for lookup-sized tables (roster, promotion lists, small summaries): the row
     count is one cheap job over a small input, and the check keeps a table that grew
     past expectations from being shipped whole to every executor.
     """

@@ -15,7 +15,7 @@ Jobs
 ``filter_funnel``           filter users, their search add-to-carts and their orders.
 ``funnel_baseline``         the same three stages for all users.
 
-The roster is a reference table (one row per enrolled store) and is broadcast
+The roster is a small lookup table (one row per enrolled store) and is broadcast
 behind a size check; every fact table is read with pushed-down date predicates.
 Funnel stages are semi joins on the user id, not event-to-event joins, so a user
 with many events costs a hash lookup per event rather than a quadratic pairing.
