@@ -240,7 +240,10 @@ def approx_price_quartiles(t: Tables) -> DataFrame:
 
 
 def buyer_cohort_retention(t: Tables, days: int = 90) -> DataFrame:
-    """Per cohort (program or other buyers): buyers, repeat rate, orders, spend and span."""
+    """Per cohort (program or other buyers): buyers, repeat rate, orders, spend and span.
+
+    Means are rounded half-up: the repeat rate to 4 decimals, the rest to 2.
+    """
     members = bounded_broadcast(listed_sellers(t.program_roster, t.sellers).select("seller_id"))
     program = (
         t.seller_orders.join(members, "seller_id", "left_semi")
@@ -272,7 +275,8 @@ def buyer_cohort_retention(t: Tables, days: int = 90) -> DataFrame:
         n.alias("buyers"),
         F.round(F.sum(F.coalesce(F.col("repeated"), F.lit(0))).cast("decimal(20,0)")
                 / n.cast("decimal(20,0)"), 4).cast("double").alias("repeat_rate"),
-        F.avg("orders").alias("avg_orders"),
+        F.round(F.sum("orders").cast("decimal(20,0)") / n.cast("decimal(20,0)"), 2).cast("double")
+        .alias("avg_orders"),
         F.round(F.sum("spend") / F.count("spend").cast("decimal(20,0)"), 2).cast("double")
         .alias("avg_spend"),
         F.round(F.sum("span").cast("decimal(20,0)") / n.cast("decimal(20,0)"), 2).cast("double")
@@ -429,7 +433,7 @@ WITH program AS (
 )
 SELECT cohort, count(*) AS buyers,
   ((CAST(sum(repeated) AS HUGEINT) * 20000 + count(*)) // (2 * count(*))) / 10000.0 AS repeat_rate,
-  CAST(sum(orders) AS DOUBLE) / count(*) AS avg_orders,
+  ((CAST(sum(orders) AS HUGEINT) * 200 + count(*)) // (2 * count(*))) / 100.0 AS avg_orders,
   ((CAST(sum(spend) * 100 AS HUGEINT) * 2 + count(spend)) // (2 * count(spend))) / 100.0 AS avg_spend,
   ((CAST(sum(span) AS HUGEINT) * 200 + count(*)) // (2 * count(*))) / 100.0 AS avg_days_between_orders
 FROM x GROUP BY cohort
