@@ -51,10 +51,10 @@ JOBS: list[Job] = [
     Job("program_buyers", program.run_program_buyers, program.PROGRAM_BUYERS_SQL),
     Job("line_buyer_count", program.run_line_buyer_count, program.LINE_BUYER_COUNT_SQL),
     Job("cohort_order_amounts", program.run_cohort_order_amounts, program.COHORT_ORDER_AMOUNTS_SQL),
-    Job("pre_post_summary", program.run_pre_post_summary),
+    Job("pre_post_summary", program.run_pre_post_summary, program.PRE_POST_SUMMARY_SQL),
     Job("seller_pre_post_lift", program.run_seller_pre_post_lift, program.SELLER_PRE_POST_LIFT_SQL,
         ordered=True),
-    Job("program_daily_sales", program.run_program_daily_sales),
+    Job("program_daily_sales", program.run_program_daily_sales, program.PROGRAM_DAILY_SALES_SQL),
     Job("filter_events", program.run_filter_events, program.FILTER_EVENTS_SQL),
     Job("filter_funnel", program.run_filter_funnel, program.FILTER_FUNNEL_SQL),
     Job("funnel_baseline", program.run_funnel_baseline, program.FUNNEL_BASELINE_SQL),
@@ -75,7 +75,7 @@ JOBS: list[Job] = [
         pricing.PRICE_DELTA_SAME_SELLER_SQL),
     Job("price_delta_any_seller", pricing.run_price_delta_any_seller,
         pricing.PRICE_DELTA_ANY_SELLER_SQL),
-    Job("repurchase_pairs", pricing.run_repurchase_pairs),
+    Job("repurchase_pairs", pricing.run_repurchase_pairs, pricing.REPURCHASE_PAIRS_SQL),
     Job("price_premium", pricing.run_price_premium, pricing.PRICE_PREMIUM_SQL),
     Job("price_quartile_buckets", pricing.run_price_quartile_buckets,
         pricing.PRICE_QUARTILE_BUCKETS_SQL),
@@ -85,11 +85,13 @@ JOBS: list[Job] = [
     Job("listing_competition", competition.run_listing_competition,
         competition.LISTING_COMPETITION_SQL),
     Job("sku_day_share", competition.run_sku_day_share, competition.SKU_DAY_SHARE_SQL),
-    Job("competition_panel", competition.run_competition_panel),
-    Job("program_competition_panel", competition.run_program_competition_panel),
+    Job("competition_panel", competition.run_competition_panel, competition.COMPETITION_PANEL_SQL),
+    Job("program_competition_panel", competition.run_program_competition_panel,
+        competition.PROGRAM_COMPETITION_PANEL_SQL),
     Job("demand_competition_panel", competition.run_demand_competition_panel,
         competition.DEMAND_COMPETITION_PANEL_SQL),
-    Job("high_demand_competition_panel", competition.run_high_demand_competition_panel),
+    Job("high_demand_competition_panel", competition.run_high_demand_competition_panel,
+        competition.HIGH_DEMAND_COMPETITION_PANEL_SQL),
     Job("seller_period_metrics", sellers.run_seller_period_metrics,
         sellers.SELLER_PERIOD_METRICS_SQL),
     Job("seller_profile", sellers.run_seller_profile),

@@ -312,3 +312,35 @@ FROM ranked r JOIN days d ON d.date_et = r.date_et AND d.sku_id = r.sku_id
 LEFT JOIN sales s ON s.date_et = r.date_et AND s.sku_id = r.sku_id AND s.seller_id = r.seller_id
 WHERE r.price_rank <= 50
 """
+
+_PANEL_SQL = """
+WITH {members}, {listings}, {sales},
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY sku_id, date_et ORDER BY price_usd) AS INTEGER) AS price_rank,
+    min(price_usd) OVER (PARTITION BY sku_id, date_et) AS low,
+    count(*) OVER (PARTITION BY sku_id, date_et) AS competitors
+  FROM listings WHERE {which}
+)
+SELECT r.date_et, r.sku_id, r.seller_id, r.is_wpn, r.is_direct, r.is_wpn * r.is_direct AS wpn_x_direct,
+  r.quantity, r.price_usd, r.price_rank, CAST(r.price_usd - r.low AS DECIMAL(19,2)) AS gap_to_lowest,
+  CAST(r.price_usd - r.low AS DOUBLE) / CAST(r.low AS DOUBLE) AS pct_gap_to_lowest,
+  CASE WHEN r.price_usd = r.low THEN 1 ELSE 0 END AS is_lowest, r.competitors,
+  coalesce(s.seller_gmv, 0) AS seller_gmv, coalesce(s.seller_units, 0) AS seller_units,
+  coalesce(CASE WHEN t.sku_day_gmv > 0 THEN CAST(s.seller_gmv AS DOUBLE) / CAST(t.sku_day_gmv AS DOUBLE) END, 0) AS gmv_share,
+  coalesce(CASE WHEN t.sku_day_units > 0 THEN CAST(s.seller_units AS DOUBLE) / CAST(t.sku_day_units AS DOUBLE) END, 0) AS unit_share
+FROM ranked r
+LEFT JOIN sales s ON s.date_et = r.date_et AND s.sku_id = r.sku_id AND s.seller_id = r.seller_id
+LEFT JOIN totals t ON t.date_et = r.date_et AND t.sku_id = r.sku_id
+WHERE r.competitors >= 2
+"""
+
+COMPETITION_PANEL_SQL = _PANEL_SQL.format(
+    members=_MEMBERS_SQL.strip(), listings=_LISTINGS_SQL.strip(), sales=_SALES_SQL.strip(), which="TRUE")
+
+PROGRAM_COMPETITION_PANEL_SQL = _PANEL_SQL.format(
+    members=_MEMBERS_SQL.strip(), listings=_LISTINGS_SQL.strip(), sales=_SALES_SQL.strip(),
+    which="is_wpn = 1")
+
+HIGH_DEMAND_COMPETITION_PANEL_SQL = DEMAND_COMPETITION_PANEL_SQL.replace(
+    "days AS (SELECT * FROM totals WHERE sku_day_gmv > 0)",
+    "days AS (SELECT * FROM totals WHERE sku_day_gmv >= 50)")

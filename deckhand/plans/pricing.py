@@ -438,3 +438,35 @@ SELECT cohort, count(*) AS buyers,
   ((CAST(sum(span) AS HUGEINT) * 200 + count(*)) // (2 * count(*))) / 100.0 AS avg_days_between_orders
 FROM x GROUP BY cohort
 """
+
+# The summary built the slow way: every (later, earlier) pair, then grouped per later item.
+REPURCHASE_PAIRS_SQL = """
+WITH items AS (
+  SELECT i.id AS item_id, i.product_id, i.product_condition_id AS sku_id, i.ordered_at_et,
+    i.unit_price_usd, i.quantity, so.buyer_id, so.seller_id
+  FROM order_items i JOIN seller_orders so ON so.id = i.seller_order_id
+  WHERE i.product_line = 'Magic'
+), post AS (
+  SELECT * FROM items WHERE ordered_at_et >= TIMESTAMP '2025-06-01'
+    AND seller_id IN (SELECT s.id FROM sellers s WHERE s.key IN (SELECT seller_key FROM program_roster))
+), pre AS (
+  SELECT * FROM items WHERE ordered_at_et BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-06-01'
+), pairs AS (
+  SELECT p.*, q.item_id AS q_id, q.ordered_at_et AS q_at, q.unit_price_usd AS q_price,
+    q.quantity AS q_qty,
+    row_number() OVER (PARTITION BY p.item_id ORDER BY q.ordered_at_et DESC, q.item_id DESC,
+                       q.unit_price_usd DESC, q.quantity DESC) AS rn
+  FROM post p JOIN pre q ON q.buyer_id = p.buyer_id AND q.product_id = p.product_id
+    AND q.sku_id = p.sku_id
+)
+SELECT buyer_id, product_id, sku_id, item_id AS post_order_item_id,
+  ordered_at_et AS post_ordered_at_et, unit_price_usd AS post_unit_price_usd,
+  count(*) AS earlier_items,
+  max(CASE WHEN rn = 1 THEN q_id END) AS last_pre_order_item_id,
+  max(CASE WHEN rn = 1 THEN q_at END) AS last_pre_ordered_at_et,
+  max(CASE WHEN rn = 1 THEN q_price END) AS last_pre_unit_price_usd,
+  max(CASE WHEN rn = 1 THEN q_qty END) AS last_pre_quantity,
+  min(q_price) AS earlier_min_price, max(q_price) AS earlier_max_price,
+  CAST(unit_price_usd - max(CASE WHEN rn = 1 THEN q_price END) AS DECIMAL(19,2)) AS price_delta_vs_last
+FROM pairs GROUP BY buyer_id, product_id, sku_id, item_id, ordered_at_et, unit_price_usd
+"""

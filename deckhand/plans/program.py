@@ -424,3 +424,37 @@ SELECT 'order', count(DISTINCT id), count(DISTINCT user_id) FROM funnel_events
 WHERE event_name = 'order_submitted'
   AND received_at BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2026-03-31'
 """
+
+PRE_POST_SUMMARY_SQL = f"""
+WITH cohort AS (
+  SELECT s.id AS seller_id, r.seller_key, {_LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} AS activation_date
+  FROM program_roster r JOIN sellers s ON s.key = r.seller_key
+  WHERE r.wpn_activation_date = '2025-06-11'
+), rows AS (
+  SELECT c.seller_key, i.total_usd,
+    CASE WHEN i.ordered_at_et::DATE < c.activation_date THEN 'pre_3_months' ELSE 'post_3_months' END AS period
+  FROM cohort c JOIN seller_orders so ON so.seller_id = c.seller_id
+  JOIN order_items i ON i.seller_order_id = so.id
+  WHERE so.seller_order_status = 'Complete' AND i.product_line = 'Magic'
+    AND so.ordered_at_et BETWEEN CAST(c.activation_date - INTERVAL 3 MONTH AS TIMESTAMP)
+                             AND CAST(c.activation_date + INTERVAL 3 MONTH AS TIMESTAMP)
+)
+SELECT period, count(DISTINCT seller_key) AS sellers, CAST(sum(total_usd) AS DECIMAL(28,2)) AS total_gmv,
+  CAST((CAST(sum(total_usd) * 100 AS HUGEINT) * 20000 + count(total_usd)) // (2 * count(total_usd)) AS DECIMAL(38,0))
+    * CAST(0.000001 AS DECIMAL(38,6)) AS avg_item_gmv
+FROM rows GROUP BY period
+"""
+
+PROGRAM_DAILY_SALES_SQL = """
+WITH members AS (
+  SELECT s.id AS seller_id, s.key AS seller_key, s.is_direct FROM sellers s
+  WHERE s.key IN (SELECT seller_key FROM program_roster)
+)
+SELECT m.seller_key, m.seller_id, so.ordered_at_et::DATE AS order_date, count(so.id) AS orders,
+  CAST(sum(so.order_amount_usd) AS DECIMAL(28,2)) AS gmv,
+  CAST(sum(so.product_amount_usd) AS DECIMAL(28,2)) AS product_gmv, m.is_direct
+FROM seller_orders so JOIN members m ON m.seller_id = so.seller_id
+WHERE so.seller_order_status = 'Complete'
+  AND so.ordered_at_et BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-12-31'
+GROUP BY m.seller_key, m.seller_id, so.ordered_at_et::DATE, m.is_direct
+"""
