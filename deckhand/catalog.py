@@ -61,7 +61,7 @@ JOBS: list[Job] = [
     Job("weekly_demand_features", forecast.run_weekly_demand_features,
         forecast.WEEKLY_DEMAND_FEATURES_SQL),
     Job("weekly_promo_features", forecast.run_weekly_promo_features),
-    Job("weekly_view_features", forecast.run_weekly_view_features),
+    Job("weekly_view_features", forecast.run_weekly_view_features, forecast.WEEKLY_VIEW_FEATURES_SQL),
     Job("weekly_cart_features", forecast.run_weekly_cart_features, forecast.WEEKLY_CART_FEATURES_SQL),
     Job("weekly_model_table", forecast.run_weekly_model_table),
     Job("quarterly_demand_features", forecast.run_quarterly_demand_features),
@@ -96,7 +96,7 @@ JOBS: list[Job] = [
         sellers.SELLER_PERIOD_METRICS_SQL),
     Job("seller_profile", sellers.run_seller_profile),
     Job("seller_profile_refresh", sellers.run_seller_profile_refresh),
-    Job("badge_combinations", badges.run_badge_combinations),
+    Job("badge_combinations", badges.run_badge_combinations, badges.BADGE_COMBINATIONS_SQL),
     Job("badge_gmv_share", badges.run_badge_gmv_share),
     Job("badge_lift", badges.run_badge_lift),
     Job("order_facts_load", loads.run_order_facts_load, loads.ORDER_FACTS_LOAD_SQL),
