@@ -97,7 +97,7 @@ JOBS: list[Job] = [
     Job("seller_profile", sellers.run_seller_profile),
     Job("seller_profile_refresh", sellers.run_seller_profile_refresh),
     Job("badge_combinations", badges.run_badge_combinations, badges.BADGE_COMBINATIONS_SQL),
-    Job("badge_gmv_share", badges.run_badge_gmv_share),
+    Job("badge_gmv_share", badges.run_badge_gmv_share, badges.BADGE_GMV_SHARE_SQL),
     Job("badge_lift", badges.run_badge_lift),
     Job("order_facts_load", loads.run_order_facts_load, loads.ORDER_FACTS_LOAD_SQL),
     Job("clickstream_load", loads.run_clickstream_load, loads.CLICKSTREAM_LOAD_SQL),
