@@ -68,3 +68,14 @@ def test_profile_splits_never_exceed_the_total(spark, root):
     assert out.count() == out.select("seller_id").distinct().count()
     assert out.filter(F.col("singles_gmv") + F.col("sealed_product_gmv") > F.col("total_gmv")).count() == 0
     assert out.filter(~F.col("is_wpn_seller").isin("Y", "N")).count() == 0
+
+
+def test_quarterly_model_table_layout(spark, root):
+    out = forecast.quarterly_model_table(Tables(spark, root))
+    assert len(out.columns) == 112
+    assert out.columns[:11] == [
+        "product_key", "quarter_start_date", "order_product_name", "order_product_line",
+        "product_type", "publisher_name", "set_name", "super_condition", "calendar_year",
+        "quarter_number", "year_quarter"]
+    # One row per product key and quarter after the full outer joins.
+    assert out.groupBy("product_key", "quarter_start_date").count().filter("count > 1").count() == 0
