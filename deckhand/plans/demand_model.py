@@ -10,7 +10,8 @@ The label of a (product key, week) row is the units sold in the following calend
 week, 0 when that week has no sales row; it is attached with an equi-join on
 (product key, week + 7 days), not a row lag, so a gap week counts as zero demand.
 Rows whose following week lies past the feature range have no label and are the
-ones forecast.  Training uses Spark ML (``VectorAssembler`` and ``GBTRegressor``),
+ones forecast.  The labelled table is checkpointed once, so the training passes and
+the forecast do not rebuild the feature joins.  Training uses Spark ML (``VectorAssembler`` and ``GBTRegressor``),
 which fits on the executors over the partitioned feature table; nothing is
 collected to the driver.  Missing feature values are read as 0.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.plans.forecast import WEEK_END, WEEK_START, weekly_model_table
+from deckhand.session import shared_dir
 from deckhand.sources import Tables
 
 FEATURES = [
@@ -75,7 +77,10 @@ def weekly_demand_forecast(t: Tables, start: dt.date = WEEK_START, end: dt.date
     forecast week, predicted units (never below 0) and the basis week's units.
     """
     table = weekly_model_table(t, start, end)
-    data = labelled_weeks(table, last_week_start(end))
+    # Training passes and the forecast all read the labelled table: build it once into
+    # the shared checkpoint folder, which also cuts the long join lineage.
+    shared_dir(t.spark)
+    data = labelled_weeks(table, last_week_start(end)).checkpoint(eager=True)
     labelled = data.filter(F.col("label").isNotNull())
     model = fit_demand_model(labelled)
     pending = data.filter(F.col("label").isNull())
