@@ -133,10 +133,14 @@ def streaming_inventory_floor(spark: SparkSession, root: str) -> DataFrame:
 # Funnel sessions -------------------------------------------------------------------------------
 
 def funnel_event_log(funnel_events: DataFrame, cart_adds: DataFrame) -> DataFrame:
-    """Funnel and cart events of known users in one log keyed by arrival time."""
+    """Funnel and cart events of known users in one log keyed by arrival time.
+
+    A NULL or blank user id marks an anonymous event; those are dropped rather than
+    sessionised together as if they came from one user.
+    """
     funnel = funnel_events.select("id", "user_id", F.col("event_name").alias("kind"), "received_at")
     carts = cart_adds.select("id", "user_id", F.lit("cart_add").alias("kind"), "received_at")
-    return funnel.unionByName(carts).filter(F.col("user_id").isNotNull())
+    return funnel.unionByName(carts).filter(F.trim(F.col("user_id")) != "")
 
 
 def _session_measures() -> list[Column]:

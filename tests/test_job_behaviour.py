@@ -112,6 +112,22 @@ def test_view_count_stream_restart_neither_loses_nor_double_counts(spark, tmp_pa
     assert got == [(-1, 1, 1), (1, 7, 4)]
 
 
+def test_sessions_leave_out_anonymous_events(spark):
+    base = dt.datetime(2025, 5, 1, 8, 0)
+    funnel = _frame(spark, "funnel_events", [
+        {"id": "a", "event_name": "order_submitted", "user_id": "", "received_at": base},
+        {"id": "b", "event_name": "order_submitted", "user_id": "  ", "received_at": base},
+        {"id": "c", "event_name": "order_submitted", "user_id": None, "received_at": base},
+        {"id": "d", "event_name": "order_submitted", "user_id": "u", "received_at": base},
+    ])
+    carts = _frame(spark, "cart_adds", [
+        {"id": "e", "cart_source": "marketplace_search", "user_id": "",
+         "received_at": base, "timestamp": base},
+    ])
+    rows = funnel_sessions(funnel_event_log(funnel, carts)).collect()
+    assert [(r["user_id"], r["events"]) for r in rows] == [("u", 1)]
+
+
 def test_session_stream_matches_batch_for_closed_sessions(spark, tmp_path):
     base = dt.datetime(2025, 5, 1, 8, 0)
     funnel = _frame(spark, "funnel_events", [
