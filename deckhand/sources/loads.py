@@ -15,6 +15,7 @@ computed from the tables it wrote, so the report describes what landed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,12 +95,16 @@ def load_order_facts(t: Tables, out_dir: str) -> DataFrame:
     reports = []
     for name, df in validate_order_facts(t).items():
         source_cols = [c for c in df.columns if c != "reject_reason"]
-        dated = df.withColumn("order_day", F.to_date("ordered_at_et"))
+        # Both writes read the validated rows; keeping them on executor disk once means
+        # the scan and the key-check shuffles run once, not once per output table.
+        # Lost blocks are recomputed from the lineage, so an executor loss is survivable.
+        dated = df.withColumn("order_day", F.to_date("ordered_at_et")).persist(StorageLevel.DISK_ONLY)
         good, bad = f"{out_dir}/{name}", f"{out_dir}/{name}_quarantine"
         good_rows = dated.filter(F.col("reject_reason").isNull()).select(*source_cols, "order_day")
         bad_rows = dated.filter(F.col("reject_reason").isNotNull())
         _write_by_day(good_rows, good, "order_day")
         _write_by_day(bad_rows, bad, "order_day")
+        dated.unpersist()
         landed = (
             spark.read.schema(good_rows.schema).parquet(good).select(F.lit(0).alias("_bad"))
             .unionByName(spark.read.schema(bad_rows.schema).parquet(bad).select(F.lit(1).alias("_bad")))
