@@ -9,13 +9,20 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Streaming state (de-duplication ids, running aggregates) kept in RocksDB on executor
+# disk instead of the JVM heap, so state that grows with the stream does not run out
+# of memory.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "deckhand") -> SparkSession:
     """A session with the settings the jobs are designed for.
 
     AQE re-plans joins and coalesces shuffle partitions from real sizes; skew-join
-    splitting handles the hot seller and hot product.  On a cluster pass the master
+    splitting handles the hot seller and hot product.  Streaming state lives in
+    RocksDB.  On a cluster pass the master
     and size ``shuffle_partitions`` to the data (about 128-256 MB per partition).
     """
     return (
@@ -28,6 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config(STATE_STORE_CONF, ROCKSDB_PROVIDER)
         .getOrCreate()
     )
 

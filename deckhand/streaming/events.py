@@ -9,8 +9,10 @@ Jobs
 Counting streams use stateful aggregations in update mode.  Repeated deliveries are
 removed by ``dropDuplicates`` on the event id before counting; no watermark is set
 on them, so an event counts however late it arrives.  The de-duplication state keeps
-every id seen, partitioned by key across executors; on a cluster, configure the
-RocksDB state store provider so that state lives on executor disk, not in memory.  Each micro-batch's updated rows go through ``foreachBatch`` into a table
+every id seen, partitioned by key across executors; ``build_session`` selects the
+RocksDB state store so that this state lives on executor disk, not in the JVM heap
+(under spark-submit, set ``spark.sql.streaming.stateStore.providerClass`` the same
+way).  Each micro-batch's updated rows go through ``foreachBatch`` into a table
 partitioned by batch id with dynamic partition overwrite: a batch replayed after a
 failure rewrites its own partition, and the checkpoint records which batches are
 done, so a restart neither loses nor double-counts events.  The current result is
