@@ -10,6 +10,8 @@ Jobs
 ``contacted_sellers``       seller businesses reached by a completed meeting or call.
 ``open_deal_sellers``       businesses with an open deal in chosen sales pipelines.
 ``direct_seller_count``     number of sellers enrolled in Direct.
+``support_ticket_contacts`` seller businesses and e-mails from recent seller support tickets
+                            (takes the support desk's ticket, form and user tables).
 ``table_preview``           the first rows of any source table, in key order.
 
 Every cutoff is an argument (``as_of``), never the clock, so a rerun is reproducible.
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.functions.columns import is_true
+from deckhand.operators.membership import bounded_broadcast
 from deckhand.sources import Tables
 
 AS_OF = dt.date(2026, 4, 1)
@@ -36,6 +39,9 @@ GMV_TIERS = [("Enterprise", 30000), ("Professional", 7500), ("Pre-Professional",
 GMV_TIER_FLOOR = "Hobbyist"
 GOOD_SELLER_ORDER_STATUSES = ["Complete", "Partial Refund", "Full Refund"]
 
+# Names of the support-desk forms whose tickets concern sellers.
+SELLER_TICKET_FORMS = ["CX - Order Related - Seller", "CX - Account Related - Seller"]
+
 OPEN_DEAL_PIPELINES = ["seller_growth", "direct_onboarding", "store_program", "enterprise_sales"]
 CLOSED_DEAL_STAGES = ["closedwon", "closedlost"]
 
@@ -153,6 +159,39 @@ def contacted_sellers(t: Tables, kind: str = "MEETING", as_of: dt.date = AS_OF,
     return engagements.join(t.sellers.select("entity_id"), "entity_id").select("entity_id")
 
 
+def support_ticket_contacts(tickets: DataFrame, ticket_forms: DataFrame, ticket_users: DataFrame,
+                            seller_orders: DataFrame, sellers: DataFrame,
+                            forms: Sequence[str] = tuple(SELLER_TICKET_FORMS),
+                            as_of: dt.date = AS_OF, months: int = 3) -> DataFrame:
+    """Distinct (entity, seller contact, requester e-mail, account e-mail) of seller tickets.
+
+    ``tickets`` has ticket_form_id, order_number, requester_id, account_email and
+    received_at; ``ticket_forms`` has id and name; ``ticket_users`` has id and email.
+    Tickets on one of ``forms`` received since ``as_of`` minus ``months`` are kept.  The
+    order number leads to the seller order and its seller's business; a ticket with no
+    order number, or one that matches no seller order, is kept with a NULL entity and
+    seller contact, and a requester missing from the users gives a NULL requester e-mail.
+    The seller-order side is reduced to distinct (order number, seller) before the join,
+    so a repeated order number cannot multiply tickets.
+    """
+    form_ids = ticket_forms.filter(F.col("name").isin(list(forms))).select(
+        F.col("id").alias("ticket_form_id"))
+    recent = tickets.filter(_since("received_at", as_of, months)).join(
+        bounded_broadcast(form_ids), "ticket_form_id", "left_semi")
+    order_sellers = seller_orders.select("order_number", "seller_id").distinct()
+    seller_contacts = sellers.select(F.col("id").alias("seller_id"), "entity_id", "contact_email")
+    users = ticket_users.select(F.col("id").alias("requester_id"),
+                                F.col("email").alias("requester_email")).distinct()
+    return (
+        recent.select("order_number", "requester_id", "account_email")
+        .join(order_sellers, "order_number", "left")
+        .join(seller_contacts, "seller_id", "left")
+        .join(users, "requester_id", "left")
+        .select("entity_id", "contact_email", "requester_email", "account_email")
+        .distinct()
+    )
+
+
 def open_deal_sellers(t: Tables, pipelines: Sequence[str] = tuple(OPEN_DEAL_PIPELINES),
                       excluded_stages: Sequence[str] = tuple(CLOSED_DEAL_STAGES)) -> DataFrame:
     """Distinct companies with a deal in ``pipelines`` at a stage not excluded."""
