@@ -79,3 +79,22 @@ def test_quarterly_model_table_layout(spark, root):
         "quarter_number", "year_quarter"]
     # One row per product key and quarter after the full outer joins.
     assert out.groupBy("product_key", "quarter_start_date").count().filter("count > 1").count() == 0
+
+
+def test_appending_weeks_equals_one_build(spark, root, tmp_path):
+    t = Tables(spark, root)
+    table_dir = str(tmp_path / "weekly")
+    forecast.write_weekly_model_table(t, table_dir, forecast.WEEK_START, forecast.INCREMENT_START)
+    appended = forecast.append_weekly_model_table(t, table_dir, forecast.INCREMENT_START,
+                                                  forecast.WEEK_END)
+    whole = forecast.weekly_model_table(t, forecast.WEEK_START, forecast.WEEK_END)
+
+    def rounded(df):
+        return df.select(*[F.round(c, 9).alias(c) if dt_ == "double" else F.col(c)
+                           for c, dt_ in df.dtypes])
+
+    assert appended.columns == whole.columns
+    a, w = rounded(appended), rounded(whole)
+    assert a.count() == w.count() > 0
+    assert a.exceptAll(w).count() == 0
+    assert w.exceptAll(a).count() == 0
