@@ -20,6 +20,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--root", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--out", required=True, help="where to write the result as Parquet")
     run.add_argument("--master", default=None, help="Spark master; default from spark-submit")
+    run.add_argument("--driver-memory", default=None,
+                     help="driver heap for a local master, e.g. 8g (local mode runs in it)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -31,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
 
     from deckhand.session import build_session
 
-    spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
+    spark = (build_session(args.master, driver_memory=args.driver_memory) if args.master
+             else SparkSession.builder.getOrCreate())
     by_name()[args.job].run(spark, args.root).write.mode("overwrite").parquet(args.out)
 
 

@@ -17,7 +17,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "deckhand") -> SparkSession:
+                  app_name: str = "deckhand", driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs are designed for.
 
     AQE re-plans joins and coalesces shuffle partitions from real sizes; skew-join
@@ -25,8 +25,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     RocksDB.  On a cluster pass the master
     and size ``shuffle_partitions`` to the data (about 128-256 MB per partition).
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        # In local mode the driver's heap is the executors' heap too; it only takes
+        # effect when this call starts the JVM.
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
