@@ -58,7 +58,7 @@ def least_shared(size: np.ndarray | int) -> np.ndarray | int:
 
 def spare(size: np.ndarray | int) -> np.ndarray | int:
     """Of its most frequent probes, how many a text may leave out; see :func:`candidate_links`."""
-    return least_shared(size) // 8
+    return least_shared(size) // 4
 
 
 def probes(shingles: np.ndarray) -> np.ndarray:
@@ -122,40 +122,46 @@ def owned(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], owners[new]
 
 
-def shared_probes(dealt: DataFrame) -> DataFrame:
-    """``digest, hashes, classes``: packed probes that other classes have too, and how many have them."""
+def part_of(digests: np.ndarray, parts: int) -> np.ndarray:
+    """The group in which what was found of a class comes together again."""
+    return digests % parts
+
+
+def shared_probes(dealt: DataFrame, parts: int) -> DataFrame:
+    """``part, owners, hashes, classes``: probes that several classes have, and how many do.
+
+    Packed, with a row for each bucket and part, however many classes there are.
+    """
     def run(table: pa.Table) -> pa.Table:
         hashes, owners = owned(table)
         _, counts = np.unique(hashes, return_counts=True)
         often = np.repeat(counts, counts)
         order = np.flatnonzero(often > 1)
-        order = order[np.argsort(owners[order], kind="stable")]
-        present, first = np.unique(owners[order], return_index=True)
-        return pa.table([pa.array(present, pa.int64()), pack(hashes[order], first), pack(often[order], first)],
-                        names=["digest", "hashes", "classes"])
+        order = order[np.argsort(part_of(owners[order], parts), kind="stable")]
+        present, first = np.unique(part_of(owners[order], parts), return_index=True)
+        return pa.table([pa.array(present, pa.int64()), *(pack(x[order], first) for x in (owners, hashes, often))],
+                        names=["part", "owners", "hashes", "classes"])
 
-    return dealt.groupBy("bucket").applyInArrow(run, "digest long, hashes binary, classes binary")
+    return dealt.groupBy("bucket").applyInArrow(run, "part long, owners binary, hashes binary, classes binary")
 
 
-def rare_probes(shared: DataFrame, classes: DataFrame) -> DataFrame:
+def rare_probes(shared: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
     """``digest, probes``: the shared probes of each class without the most frequent ones it may spare."""
-    joined = (shared.groupBy("digest").agg(F.collect_list(F.struct("hashes", "classes")).alias("found"))
-              .join(classes.select("digest", "size"), "digest").select("digest", "size", "found"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, kept = [], []
-            for row in batch.to_pylist():
-                hashes = np.frombuffer(b"".join(x["hashes"] for x in row["found"]), np.uint64)
-                often = np.frombuffer(b"".join(x["classes"] for x in row["found"]), np.int64)
-                left = len(hashes) - spare(least_shared(row["size"]))
-                if left > 0:
-                    ids.append(row["digest"])
-                    kept.append(hashes[np.lexsort((hashes, often))[:left]].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(kept, pa.binary())],
-                                             names=["digest", "probes"])
-
-    return joined.mapInArrow(run, "digest long, probes binary")
+    def run(found: pa.Table, sizes: pa.Table) -> pa.Table:
+        owners, hashes, often = (np.frombuffer(b"".join(found.column(name).to_pylist()), kind) for name, kind in
+                                 (("owners", np.int64), ("hashes", np.uint64), ("classes", np.int64)))
+        order = np.lexsort((hashes, often, owners))
+        owners, hashes = owners[order], hashes[order]
+        present, first, counts = np.unique(owners, return_index=True, return_counts=True)
+        digests, size = sizes.column("digest").to_numpy(), sizes.column("size").to_numpy()
+        by_digest = np.argsort(digests)
+        size = size[by_digest][np.searchsorted(digests[by_digest], present)] if len(present) else counts
+        left = counts - spare(least_shared(size))
+        kept = [hashes[i:i + n].tobytes() for i, n in zip(first, left, strict=True) if n > 0]
+        return pa.table({"digest": pa.array(present[left > 0], pa.int64()), "probes": pa.array(kept, pa.binary())})
+
+    sizes = classes.select(F.pmod("digest", F.lit(parts)).cast("long").alias("part"), "digest", "size")
+    return shared.groupBy("part").cogroup(sizes.groupBy("part")).applyInArrow(run, "digest long, probes binary")
 
 
 def candidate_links(texts: DataFrame, classes: DataFrame, buckets: int) -> DataFrame:
@@ -172,7 +178,7 @@ def candidate_links(texts: DataFrame, classes: DataFrame, buckets: int) -> DataF
         pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    rare = rare_probes(shared_probes(deal(texts, buckets)), classes)
+    rare = rare_probes(shared_probes(deal(texts, buckets), buckets), classes, buckets)
     return deal(rare, buckets).groupBy("bucket").applyInArrow(run, "a long, b long")
 
 
