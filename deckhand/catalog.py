@@ -43,6 +43,7 @@ JOBS: list[Job] = [
     Job("seller_gmv_cohorts", audiences.run_seller_gmv_cohorts, audiences.SELLER_GMV_COHORTS_SQL,
         ordered=True),
     Job("contacted_sellers", audiences.run_contacted_sellers, audiences.CONTACTED_SELLERS_SQL),
+    Job("support_ticket_contacts", audiences.run_support_ticket_contacts),
     Job("open_deal_sellers", audiences.run_open_deal_sellers, audiences.OPEN_DEAL_SELLERS_SQL),
     Job("direct_seller_count", audiences.run_direct_seller_count, audiences.DIRECT_SELLER_COUNT_SQL),
     Job("roster_resolution", program.run_roster_resolution, program.ROSTER_RESOLUTION_SQL),
@@ -97,7 +98,7 @@ JOBS: list[Job] = [
     Job("seller_profile", sellers.run_seller_profile),
     Job("seller_profile_refresh", sellers.run_seller_profile_refresh),
     Job("badge_combinations", badges.run_badge_combinations, badges.BADGE_COMBINATIONS_SQL),
-    Job("badge_gmv_share", badges.run_badge_gmv_share, badges.BADGE_GMV_SHARE_SQL),
+    Job("badge_gmv_share", badges.run_badge_gmv_share),
     Job("badge_lift", badges.run_badge_lift),
     Job("order_facts_load", loads.run_order_facts_load, loads.ORDER_FACTS_LOAD_SQL),
     Job("clickstream_load", loads.run_clickstream_load, loads.CLICKSTREAM_LOAD_SQL),

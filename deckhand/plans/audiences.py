@@ -40,7 +40,7 @@ GMV_TIER_FLOOR = "Hobbyist"
 GOOD_SELLER_ORDER_STATUSES = ["Complete", "Partial Refund", "Full Refund"]
 
 # Names of the support-desk forms whose tickets concern sellers.
-SELLER_TICKET_FORMS = ["CX - Order Related - Seller", "CX - Account Related - Seller"]
+SELLER_TICKET_FORMS = ["Seller Help - Orders", "Seller Help - Account"]
 
 OPEN_DEAL_PIPELINES = ["seller_growth", "direct_onboarding", "store_program", "enterprise_sales"]
 CLOSED_DEAL_STAGES = ["closedwon", "closedlost"]
@@ -159,36 +159,26 @@ def contacted_sellers(t: Tables, kind: str = "MEETING", as_of: dt.date = AS_OF,
     return engagements.join(t.sellers.select("entity_id"), "entity_id").select("entity_id")
 
 
-def support_ticket_contacts(tickets: DataFrame, ticket_forms: DataFrame, ticket_users: DataFrame,
-                            seller_orders: DataFrame, sellers: DataFrame,
-                            forms: Sequence[str] = tuple(SELLER_TICKET_FORMS),
+def support_ticket_contacts(t: Tables, forms: Sequence[str] = tuple(SELLER_TICKET_FORMS),
                             as_of: dt.date = AS_OF, months: int = 3) -> DataFrame:
     """Distinct (entity, seller contact, requester e-mail, account e-mail) of seller tickets.
 
-    ``tickets`` has ticket_form_id, order_number, requester_id, account_email and
-    received_at; ``ticket_forms`` has id and name; ``ticket_users`` has id and email.
     Tickets on one of ``forms`` received since ``as_of`` minus ``months`` are kept.  The
-    order number leads to the seller order and its seller's business; a ticket with no
-    order number, or one that matches no seller order, is kept with a NULL entity and
-    seller contact, and a requester missing from the users gives a NULL requester e-mail.
-    The seller-order side is reduced to distinct (order number, seller) before the join,
-    so a repeated order number cannot multiply tickets.
+    order number, trimmed and in upper case, leads to the seller order and its seller's
+    business.  A ticket without an order number, or with one of no order, is kept with a
+    NULL entity and seller contact.  Addresses are trimmed and in lower case.
     """
-    form_ids = ticket_forms.filter(F.col("name").isin(list(forms))).select(
-        F.col("id").alias("ticket_form_id"))
-    recent = tickets.filter(_since("received_at", as_of, months)).join(
-        bounded_broadcast(form_ids), "ticket_form_id", "left_semi")
-    order_sellers = seller_orders.select("order_number", "seller_id").distinct()
-    seller_contacts = sellers.select(F.col("id").alias("seller_id"), "entity_id", "contact_email")
-    users = ticket_users.select(F.col("id").alias("requester_id"),
-                                F.col("email").alias("requester_email")).distinct()
+    def address(name: str) -> Column:
+        return F.lower(F.trim(name)).alias(name)
+
+    tickets = t.support_tickets.filter(F.col("form_name").isin(list(forms)) & _since("received_at", as_of, months))
+    orders = t.seller_orders.select(F.upper(F.trim("order_number")).alias("order_number"), "seller_id").distinct()
+    sellers = t.sellers.select(F.col("id").alias("seller_id"), "entity_id", "contact_email")
     return (
-        recent.select("order_number", "requester_id", "account_email")
-        .join(order_sellers, "order_number", "left")
-        .join(seller_contacts, "seller_id", "left")
-        .join(users, "requester_id", "left")
-        .select("entity_id", "contact_email", "requester_email", "account_email")
-        .distinct()
+        tickets.select(F.upper(F.trim("order_number")).alias("order_number"), address("requester_email"),
+                       address("account_email")).distinct()
+        .join(orders, "order_number", "left").join(sellers, "seller_id", "left")
+        .select("entity_id", "contact_email", "requester_email", "account_email").distinct()
     )
 
 
@@ -250,6 +240,10 @@ def run_contacted_sellers(spark: SparkSession, root: str) -> DataFrame:
     return contacted_sellers(Tables(spark, root))
 
 
+def run_support_ticket_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return support_ticket_contacts(Tables(spark, root))
+
+
 def run_open_deal_sellers(spark: SparkSession, root: str) -> DataFrame:
     return open_deal_sellers(Tables(spark, root))
 

@@ -70,12 +70,29 @@ def last_week_start(end: dt.date) -> dt.date:
     return last_day - dt.timedelta(days=last_day.weekday())
 
 
+def carried_forward(data: DataFrame, last_week: dt.date) -> DataFrame:
+    """Each product's latest row, as it would look in ``last_week``.
+
+    In a week without a row nothing was sold or viewed, so that week's measures are 0 and
+    the units of the latest row move to the lags.
+    """
+    row = F.max_by(F.struct(*FEATURES, "week_start_date"), "week_start_date").alias("row")
+    latest = data.groupBy("product_key").agg(row).select("product_key", "row.*")
+    is_last = F.col("week_start_date") == F.lit(last_week)
+    moved = {"units_lag_1w": "weekly_units_sold", "units_lag_2w": "units_lag_1w", "units_lag_4w": "units_lag_4w"}
+    return latest.select("product_key", F.lit(last_week).alias("week_start_date"), *(
+        F.when(is_last, F.col(c)).otherwise(
+            F.col(moved.get(c, c)) if c in moved or "_roll_" in c else F.lit(0.0)).alias(c) for c in FEATURES))
+
+
 def weekly_demand_forecast(t: Tables, start: dt.date = WEEK_START, end: dt.date = WEEK_END) -> DataFrame:
-    """Forecast next-week units for the rows of the last week in ``[start, end)``.
+    """Forecast the units of every product for the week after the last complete one before ``end``.
 
-    The model is fitted on every labelled row; output: product key, basis week,
-    forecast week, predicted units (never below 0) and the basis week's units.
+    The model is fitted on every labelled row.  A product without a row in the last week
+    is forecast from its latest one (see :func:`carried_forward`).  Output: product key,
+    basis week, forecast week, predicted units (never below 0) and the basis week's units.
     """
+    end -= dt.timedelta(days=end.weekday())
     table = weekly_model_table(t, start, end)
     # Training passes and the forecast all read the labelled table: build it once into
     # the shared checkpoint folder, which also cuts the long join lineage.
@@ -83,7 +100,7 @@ def weekly_demand_forecast(t: Tables, start: dt.date = WEEK_START, end: dt.date
     data = labelled_weeks(table, last_week_start(end)).checkpoint(eager=True)
     labelled = data.filter(F.col("label").isNotNull())
     model = fit_demand_model(labelled)
-    pending = data.filter(F.col("label").isNull())
+    pending = carried_forward(data, last_week_start(end))
     return model.transform(pending).select(
         "product_key", "week_start_date",
         F.date_add("week_start_date", 7).alias("forecast_week_start_date"),

@@ -121,8 +121,7 @@ def repurchase_pairs(t: Tables, line: str = LINE, start: dt.datetime = REPURCHAS
     """Per roster-seller item of ``line`` from ``cutover``: the buyer's earlier purchases.
 
     Earlier purchases are items of the line from any seller with the same buyer, product
-    and SKU in ``[start, cutover]`` (both ends included, so an item at the cutover instant
-    can match itself).  Instead of one row per (later, earlier) pair, each later item gets
+    and SKU in ``[start, cutover)``, so no item matches itself.  Instead of one row per (later, earlier) pair, each later item gets
     one row: how many earlier items match, the latest of them, and their price range.
     The earlier side is aggregated per (buyer, product, SKU) before the join, so the
     output and every intermediate stay linear in the number of items.
@@ -133,7 +132,7 @@ def repurchase_pairs(t: Tables, line: str = LINE, start: dt.datetime = REPURCHAS
     post = items.filter(F.col("ordered_at_et") >= F.lit(cutover)).join(
         members, "seller_id", "left_semi")
     pre = (
-        items.filter(F.col("ordered_at_et").between(F.lit(start), F.lit(cutover)))
+        items.filter((F.col("ordered_at_et") >= F.lit(start)) & (F.col("ordered_at_et") < F.lit(cutover)))
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("earlier_items"),
@@ -450,7 +449,7 @@ WITH items AS (
   SELECT * FROM items WHERE ordered_at_et >= TIMESTAMP '2025-06-01'
     AND seller_id IN (SELECT s.id FROM sellers s WHERE s.key IN (SELECT seller_key FROM program_roster))
 ), pre AS (
-  SELECT * FROM items WHERE ordered_at_et BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-06-01'
+  SELECT * FROM items WHERE ordered_at_et >= TIMESTAMP '2025-01-01' AND ordered_at_et < TIMESTAMP '2025-06-01'
 ), pairs AS (
   SELECT p.*, q.item_id AS q_id, q.ordered_at_et AS q_at, q.unit_price_usd AS q_price,
     q.quantity AS q_qty,

@@ -48,6 +48,12 @@ def _closed_day_range(col: str, start: dt.date, end: dt.date) -> Column:
     return F.col(col).between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
 
 
+def _whole_days(col: str, start: dt.date, end: dt.date) -> Column:
+    """``col`` on one of the days ``start`` to ``end``, the last one to its end."""
+    return (F.col(col) >= F.lit(start).cast("timestamp_ntz")) & (
+        F.col(col) < F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz"))
+
+
 # Roster resolution ------------------------------------------------------------------
 
 ROSTER_STATUSES = ("no_key", "unknown_seller", "no_activation", "ok")
@@ -155,7 +161,7 @@ def pre_post_summary(t: Tables, line: str = LINE, activation_date: str = COHORT_
     cohort = bounded_broadcast(
         t.sellers.select(F.col("id").alias("seller_id"), F.col("key").alias("seller_key"))
         .join(roster.select("seller_key", parse_loose_date("wpn_activation_date")
-                            .alias("activation_date")), "seller_key"))
+                            .alias("activation_date")).distinct(), "seller_key"))
     orders = t.seller_orders.filter(F.col("seller_order_status") == "Complete").select(
         F.col("id").alias("seller_order_id"), "seller_id", "ordered_at_et")
     items = t.order_items.filter(F.col("product_line") == line).select(
@@ -189,16 +195,20 @@ def seller_pre_post_lift(t: Tables, activation_date: dt.date = COHORT_DATE,
     day = F.to_date("ordered_at_et")
     pre = (day >= F.add_months(act, -months)) & (day < act)
     post = (day >= act) & (day < F.add_months(act, months))
-    orders = t.seller_orders.filter(F.col("seller_order_status") == "Complete").select(
-        "seller_id", "ordered_at_et", "order_amount_usd")
+    # The dates reach the scan and the cohort is broadcast, so only its own orders are
+    # aggregated; sellers without any come back in the last join.
+    at = F.col("ordered_at_et")
+    orders = t.seller_orders.filter(
+        (F.col("seller_order_status") == "Complete")
+        & (at >= F.add_months(act, -months).cast("timestamp_ntz"))
+        & (at < F.add_months(act, months).cast("timestamp_ntz")))
     amount = F.col("order_amount_usd")
-    per_seller = (
-        cohort.join(orders, "seller_id", "left")
-        .groupBy("seller_id", "seller_key")
-        .agg(
-            F.coalesce(F.sum(F.when(pre, amount)), F.lit(0)).cast("decimal(28,2)").alias("pre_gmv"),
-            F.coalesce(F.sum(F.when(post, amount)), F.lit(0)).cast("decimal(28,2)").alias("post_gmv"),
-        )
+    sums = orders.join(cohort.select("seller_id"), "seller_id", "left_semi").groupBy("seller_id").agg(
+        F.sum(F.when(pre, amount)).alias("pre"), F.sum(F.when(post, amount)).alias("post"))
+    per_seller = cohort.join(sums, "seller_id", "left").select(
+        "seller_id", "seller_key",
+        F.coalesce("pre", F.lit(0)).cast("decimal(28,2)").alias("pre_gmv"),
+        F.coalesce("post", F.lit(0)).cast("decimal(28,2)").alias("post_gmv"),
     )
     return (
         per_seller.withColumn("gmv_change", (F.col("post_gmv") - F.col("pre_gmv")).cast("decimal(29,2)"))
@@ -221,7 +231,7 @@ def program_daily_sales(t: Tables, start: dt.date = PERIOD_START, end: dt.date =
                                "seller_id")
     orders = t.seller_orders.filter(
         (F.col("seller_order_status") == "Complete")
-        & _closed_day_range("ordered_at_et", start, end)
+        & _whole_days("ordered_at_et", start, end)
     ).select("seller_id", F.to_date("ordered_at_et").alias("order_date"), "id",
              "order_amount_usd", "product_amount_usd")
     daily = orders.join(bounded_broadcast(members.select("seller_id")), "seller_id", "left_semi") \
@@ -427,7 +437,8 @@ WHERE event_name = 'order_submitted'
 
 PRE_POST_SUMMARY_SQL = f"""
 WITH cohort AS (
-  SELECT s.id AS seller_id, r.seller_key, {_LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} AS activation_date
+  SELECT DISTINCT s.id AS seller_id, r.seller_key,
+    {_LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} AS activation_date
   FROM program_roster r JOIN sellers s ON s.key = r.seller_key
   WHERE r.wpn_activation_date = '2025-06-11'
 ), rows AS (
@@ -455,6 +466,6 @@ SELECT m.seller_key, m.seller_id, so.ordered_at_et::DATE AS order_date, count(so
   CAST(sum(so.product_amount_usd) AS DECIMAL(28,2)) AS product_gmv, m.is_direct
 FROM seller_orders so JOIN members m ON m.seller_id = so.seller_id
 WHERE so.seller_order_status = 'Complete'
-  AND so.ordered_at_et BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-12-31'
+  AND so.ordered_at_et::DATE BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 GROUP BY m.seller_key, m.seller_id, so.ordered_at_et::DATE, m.is_direct
 """

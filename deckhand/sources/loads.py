@@ -23,7 +23,7 @@ from deckhand.session import output_dir
 from deckhand.sources.tables import Tables
 
 
-def _write_by_day(df: DataFrame, path: str, day_col: str) -> None:
+def _write_by_day(df: DataFrame, path: str, day_col: str, whole: bool = False) -> None:
     """Write ``df`` partitioned by ``day_col``, replacing only the days it holds.
 
     The rebalance hint shuffles rows by day and lets adaptive execution size the
@@ -31,7 +31,7 @@ def _write_by_day(df: DataFrame, path: str, day_col: str) -> None:
     several tasks, so a day is a few files instead of one file per upstream task.
     """
     (df.hint("rebalance", day_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
+     .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(day_col).parquet(path))
 
 
 # Order facts ------------------------------------------------------------------------------
@@ -74,22 +74,21 @@ def validate_order_facts(t: Tables) -> dict[str, DataFrame]:
     links = seller_orders.select(F.col("id").alias("seller_order_id"),
                                  F.col("order_id").alias("_so_order_id")).filter(
         F.col("seller_order_id").isNotNull())
-    known_so = links.select("seller_order_id").distinct().withColumn("_so_known", F.lit(True))
-    pairs = links.select("seller_order_id", F.col("_so_order_id").alias("order_id")).distinct() \
-        .withColumn("_pair_ok", F.lit(True))
-    it = items.join(_id_copies(items), "id", "left").join(known_so, "seller_order_id", "left") \
-        .join(pairs, ["seller_order_id", "order_id"], "left")
+    orders_of = links.groupBy("seller_order_id").agg(F.collect_set("_so_order_id").alias("_orders"))
+    it = items.join(_id_copies(items), "id", "left").join(orders_of, "seller_order_id", "left")
     it = it.withColumn("reject_reason", _reason(
         (null_id, "null_id"), (repeated, "repeated_id"),
-        (F.col("_so_known").isNull(), "unknown_seller_order"),
-        (F.col("_pair_ok").isNull(), "order_mismatch"))).drop("_copies", "_so_known", "_pair_ok")
+        (F.col("_orders").isNull(), "unknown_seller_order"),
+        (~F.coalesce(F.array_contains("_orders", F.col("order_id")), F.lit(False)), "order_mismatch"))) \
+        .drop("_copies", "_orders")
     return {"checkouts": c, "seller_orders": so, "order_items": it}
 
 
 def load_order_facts(t: Tables, out_dir: str) -> DataFrame:
     """Write good rows to ``<out_dir>/<table>`` and bad rows to ``<out_dir>/<table>_quarantine``.
 
-    Both are partitioned by ``order_day``; the report has one row per table.
+    Both are partitioned by ``order_day`` and replaced whole, so that a row that was
+    corrected since the last load is in one of them only.  The report has one row per table.
     """
     spark = t.spark
     reports = []
@@ -102,8 +101,8 @@ def load_order_facts(t: Tables, out_dir: str) -> DataFrame:
         good, bad = f"{out_dir}/{name}", f"{out_dir}/{name}_quarantine"
         good_rows = dated.filter(F.col("reject_reason").isNull()).select(*source_cols, "order_day")
         bad_rows = dated.filter(F.col("reject_reason").isNotNull())
-        _write_by_day(good_rows, good, "order_day")
-        _write_by_day(bad_rows, bad, "order_day")
+        _write_by_day(good_rows, good, "order_day", whole=True)
+        _write_by_day(bad_rows, bad, "order_day", whole=True)
         dated.unpersist()
         landed = (
             spark.read.schema(good_rows.schema).parquet(good).select(F.lit(0).alias("_bad"))

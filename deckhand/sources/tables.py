@@ -94,6 +94,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _STR), ("event_name", _STR), ("user_id", _STR), ("seller_filter", _STR),
         ("received_at", _TS),
     ),
+    "support_tickets": _schema(
+        ("ticket_id", _LONG), ("ticket_form_id", _STR), ("form_name", _STR), ("order_number", _STR),
+        ("requester_email", _STR), ("account_email", _STR), ("received_at", _TS),
+    ),
     "crm_engagements": _schema(
         ("engagement_id", _LONG), ("engagement_type", _STR), ("company_id", _LONG),
         ("outcome", _STR), ("created_at", _TS),
@@ -119,18 +123,17 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).option("header", True).csv(path)
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read the files of one table under ``root`` as a stream, with its declared schema.
+def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table under ``root`` as a stream, with its declared schema.
 
-    The file source needs a directory, so the table's files are selected with a glob
-    filter; new files landing in ``root`` under the same name join later micro-batches.
+    The table is ``<name>*.parquet``: single files, or folders of part files.  New ones
+    join later micro-batches.  ``files_per_trigger`` limits a batch; by default it takes
+    all files that are there.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(root)
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 class Tables:

@@ -1,40 +1,31 @@
-"""Seller support-ticket contacts over hand-built support desk tables."""
+"""Seller support-ticket contacts over made-up tickets."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from deckhand.plans.audiences import support_ticket_contacts
+from deckhand.sources import Tables
 
 NOW = dt.datetime(2026, 3, 1, 9, 0)
 OLD = dt.datetime(2025, 6, 1, 9, 0)
 
 
 def test_seller_tickets_with_and_without_orders(spark):
-    # Made-up support desk rows for the test.
     tickets = spark.createDataFrame([
-        (1, "A-1", 10, "one@x.test", NOW),      # order ticket on a seller form
-        (1, "A-1", 10, "one@x.test", NOW),      # the same ticket twice: one row out
-        (2, None, None, "acct@x.test", NOW),    # account ticket with no order
-        (1, "Z-9", 11, "gone@x.test", NOW),     # order number of no seller order
-        (3, "A-1", 10, "buyer@x.test", NOW),    # buyer form: left out
-        (1, "A-1", 12, "old@x.test", OLD),      # too old: left out
-        (1, "B-2", 99, "nouser@x.test", NOW),   # requester unknown to the desk
-    ], "ticket_form_id int, order_number string, requester_id long, account_email string, "
+        ("Seller Help - Orders", "A-1", "One@x.test", "shop1@x.test", NOW),
+        ("Seller Help - Orders", " a-1", "one@x.test", "shop1@x.test", NOW),   # the same contact again
+        ("Seller Help - Account", None, None, "acct@x.test", NOW),            # no order
+        ("Seller Help - Orders", "Z-9", "gone@x.test", None, NOW),            # number of no order
+        ("Buyer Help - Orders", "A-1", "buyer@x.test", None, NOW),            # a buyer's form
+        ("Seller Help - Orders", "A-1", "old@x.test", None, OLD),             # too old
+        (None, "A-1", "noform@x.test", None, NOW),
+    ], "form_name string, order_number string, requester_email string, account_email string, "
        "received_at timestamp_ntz")
-    forms = spark.createDataFrame([(1, "CX - Order Related - Seller"), (2, "CX - Account Related - Seller"),
-                                   (3, "CX - Order Related - Buyer")], "id int, name string")
-    users = spark.createDataFrame([(10, "u10@x.test"), (11, "u11@x.test"), (12, "u12@x.test")],
-                                  "id long, email string")
-    seller_orders = spark.createDataFrame(
-        [("A-1", 100), ("A-1", 100), ("B-2", 200)], "order_number string, seller_id long")
-    sellers = spark.createDataFrame(
-        [(100, 5000, "shop@x.test"), (200, 6000, None)], "id long, entity_id long, contact_email string")
+    seller_orders = spark.createDataFrame([("A-1", 100)], "order_number string, seller_id long")
+    sellers = spark.createDataFrame([(100, 5000, "shop@x.test")], "id long, entity_id long, contact_email string")
     got = {tuple(r) for r in support_ticket_contacts(
-        tickets, forms, users, seller_orders, sellers, as_of=dt.date(2026, 4, 1)).collect()}
-    assert got == {
-        (5000, "shop@x.test", "u10@x.test", "one@x.test"),
-        (None, None, None, "acct@x.test"),
-        (None, None, "u11@x.test", "gone@x.test"),
-        (6000, None, None, "nouser@x.test"),
-    }
+        Tables.of(spark, support_tickets=tickets, seller_orders=seller_orders, sellers=sellers),
+        as_of=dt.date(2026, 4, 1)).collect()}
+    assert got == {(5000, "shop@x.test", "one@x.test", "shop1@x.test"), (None, None, None, "acct@x.test"),
+                   (None, None, "gone@x.test", None)}
