@@ -158,12 +158,12 @@ def excess(model: Model, language: np.ndarray | int, closest: np.ndarray, counts
 
 
 def calibrate(model: Model, texts: dict[str, list[str]]) -> Model:
-    """Set the limit of rejection to half again the strangest of some texts in known languages."""
+    """Set the limit of rejection far beyond the strangest of some texts in known languages."""
     for i, name in enumerate(model.languages):
         _, closest, counts = entropies(model, texts.get(name, []))
         if (counts > 0).any():
             model.usual[i] = np.median(closest[counts > 0])
-            model.limit[i] = 1.5 * excess(model, i, closest, counts)[counts > 0].max() + 5
+            model.limit[i] = 3 * excess(model, i, closest, counts)[counts > 0].max() + 10
     return model
 
 
