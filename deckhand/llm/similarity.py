@@ -18,9 +18,11 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 
 # Rows of packed n-gram hashes that one task sorts at once.
-BUCKET_HASHES = 2_000_000
+BUCKET_HASHES = 1_000_000
 # Shingles of the texts that one task compares; a larger group is compared block by block.
 BLOCK_SHINGLES = 4_000_000
+# Texts whose shingles a worker holds at once.
+SLICE_TEXTS = 1000
 LEAF_TEXTS = 8
 FANOUT = 4
 
@@ -67,13 +69,20 @@ def probes(shingles: np.ndarray) -> np.ndarray:
     return shingles[:size - least_shared(size) + spare(size) + 1]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``SLICE_TEXTS`` at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_TEXTS):
+            yield batch.slice(first, SLICE_TEXTS)
+
+
 def read_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, size, digest, probes`` of each text.
 
     Texts with the same shingles form a class, which the digest names.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets([text or "" for text in batch.column(1).to_pylist()])
             digests = [int(mix(s).sum(dtype=np.uint64) >> np.uint64(1)) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -91,7 +100,7 @@ def deal(rows: DataFrame, buckets: int) -> DataFrame:
     a few bytes each, so a frequent one fills no task.  Of copies in a batch, one counts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
             packed = batch.column(1).take(pa.array(first)).to_pylist()
             hashes = np.frombuffer(b"".join(packed), np.uint64)
