@@ -24,7 +24,6 @@ class Job:
     name: str
     run: Callable[[SparkSession, str], DataFrame]
     oracle_sql: str | None = None
-    ordered: bool = False
 
 
 JOBS: list[Job] = [
@@ -40,8 +39,7 @@ JOBS: list[Job] = [
     Job("direct_order_values", audiences.run_direct_order_values, audiences.DIRECT_ORDER_VALUES_SQL),
     Job("recent_orders", audiences.run_recent_orders, audiences.RECENT_ORDERS_SQL),
     Job("contact_directory", audiences.run_contact_directory, audiences.CONTACT_DIRECTORY_SQL),
-    Job("seller_gmv_cohorts", audiences.run_seller_gmv_cohorts, audiences.SELLER_GMV_COHORTS_SQL,
-        ordered=True),
+    Job("seller_gmv_cohorts", audiences.run_seller_gmv_cohorts, audiences.SELLER_GMV_COHORTS_SQL),
     Job("contacted_sellers", audiences.run_contacted_sellers, audiences.CONTACTED_SELLERS_SQL),
     Job("support_ticket_contacts", audiences.run_support_ticket_contacts),
     Job("open_deal_sellers", audiences.run_open_deal_sellers, audiences.OPEN_DEAL_SELLERS_SQL),
@@ -53,8 +51,7 @@ JOBS: list[Job] = [
     Job("line_buyer_count", program.run_line_buyer_count, program.LINE_BUYER_COUNT_SQL),
     Job("cohort_order_amounts", program.run_cohort_order_amounts, program.COHORT_ORDER_AMOUNTS_SQL),
     Job("pre_post_summary", program.run_pre_post_summary, program.PRE_POST_SUMMARY_SQL),
-    Job("seller_pre_post_lift", program.run_seller_pre_post_lift, program.SELLER_PRE_POST_LIFT_SQL,
-        ordered=True),
+    Job("seller_pre_post_lift", program.run_seller_pre_post_lift, program.SELLER_PRE_POST_LIFT_SQL),
     Job("program_daily_sales", program.run_program_daily_sales, program.PROGRAM_DAILY_SALES_SQL),
     Job("filter_events", program.run_filter_events, program.FILTER_EVENTS_SQL),
     Job("filter_funnel", program.run_filter_funnel, program.FILTER_FUNNEL_SQL),

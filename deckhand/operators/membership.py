@@ -6,11 +6,10 @@ these readings of it, each chosen explicitly:
 
 ``listed``     the seller's key equals a roster key exactly; dates ignored.
 ``since``      ``listed``, and the activation is NULL or on or before the event day.
-``current``    normalised key; earliest activation on or before ``as_of`` and latest
-               deactivation NULL or after it (rows without an activation dropped first).
+``current``    normalised key; ``as_of`` falls into one of the store's terms.  A store that
+               left and joined again has several.
 ``at_event``   as ``current`` but tested at each order's own date.
-``in_period``  ``listed``; activation text present and deactivation NULL or on or
-               after the period start.
+``in_period``  ``listed``; an activation date, and no deactivation before the period start.
 
 The roster is tiny next to the fact tables (one row per enrolled store), so joins
 against it are broadcast; :func:`bounded_broadcast` checks that it really is small
@@ -65,41 +64,36 @@ def roster_activations(roster: DataFrame, sellers: DataFrame) -> DataFrame:
         rows, "seller_key")
 
 
-def normalised_terms(roster: DataFrame, key_rule: str = "trim_lower",
-                     require_activation: bool = True) -> DataFrame:
-    """One row per normalised key: earliest activation and latest deactivation.
+def roster_terms(roster: DataFrame) -> DataFrame:
+    """One row per normalised key with its ``terms``, an array of activation and deactivation dates.
 
-    ``key_rule`` is ``trim_lower`` or ``pad8`` (trim, pad to 8 with zeros, lower).
-    Rows without a key (and, with ``require_activation``, without a parsed activation)
-    are dropped first; ``max`` skips NULL, so a later blank deactivation does not
-    reopen a closed term.
+    Rows without a key or an activation date are dropped.  Of rows with the same
+    activation, the latest deactivation counts: a repeated row that lost its
+    deactivation does not reopen a closed term, a later activation does.
     """
-    key = F.lower(F.trim("seller_key")) if key_rule == "trim_lower" else normalise_key("seller_key")
     return (
         roster.select(
-            key.alias("norm_key"),
-            parse_loose_date("wpn_activation_date").alias("activation_date"),
-            parse_loose_date("wpn_deactivation_date").alias("deactivation_date"),
+            normalise_key("seller_key").alias("norm_key"),
+            parse_loose_date("wpn_activation_date").alias("activation"),
+            parse_loose_date("wpn_deactivation_date").alias("deactivation"),
         )
-        .filter(F.col("norm_key").isNotNull()
-                & (F.col("activation_date").isNotNull() | F.lit(not require_activation)))
-        .groupBy("norm_key")
-        .agg(F.min("activation_date").alias("first_activation"),
-             F.max("deactivation_date").alias("last_deactivation"))
+        .filter(F.col("norm_key").isNotNull() & F.col("activation").isNotNull())
+        .groupBy("norm_key", "activation").agg(F.max("deactivation").alias("deactivation"))
+        .groupBy("norm_key").agg(F.collect_list(F.struct("activation", "deactivation")).alias("terms"))
     )
 
 
 def active_on(day: Column) -> Column:
-    """Membership test on a row of :func:`normalised_terms` joined to an event."""
-    return (F.col("first_activation") <= day) & (
-        F.col("last_deactivation").isNull() | (F.col("last_deactivation") > day))
+    """Whether ``day`` falls into one of the ``terms`` of a row; false without any."""
+    return F.coalesce(F.exists("terms", lambda term: (term["activation"] <= day) & (
+        term["deactivation"].isNull() | (term["deactivation"] > day))), F.lit(False))
 
 
 def current_members(roster: DataFrame, sellers: DataFrame, as_of: dt.date) -> DataFrame:
     """Seller ids in the program on ``as_of`` (``current`` reading)."""
-    terms = normalised_terms(roster, "trim_lower").filter(active_on(F.lit(as_of)))
-    return sellers.select(F.col("id").alias("seller_id"), F.lower(F.trim("key")).alias("norm_key")) \
-        .join(F.broadcast(terms.select("norm_key")), "norm_key", "left_semi").select("seller_id")
+    members = roster_terms(roster).filter(active_on(F.lit(as_of))).select("norm_key")
+    return sellers.select(F.col("id").alias("seller_id"), normalise_key("key").alias("norm_key")) \
+        .join(bounded_broadcast(members), "norm_key", "left_semi").select("seller_id")
 
 
 def member_since(roster: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckhand.functions.columns import div_or_zero, flag
+from deckhand.functions.columns import div_or_zero
 from deckhand.operators.membership import bounded_broadcast, member_on, member_since
 from deckhand.sources import Tables
 
@@ -45,15 +45,16 @@ def _listings(t: Tables, line: str, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def _with_badges(listings: DataFrame, t: Tables) -> DataFrame:
-    """Add 0/1 ``is_wpn`` (member on the listing day) and ``is_direct`` (current flag)."""
-    since = bounded_broadcast(member_since(t.program_roster, t.sellers))
-    direct = t.sellers.select(F.col("id").alias("seller_id"), flag("is_direct").alias("is_direct"))
+    """Add 0/1 ``is_wpn`` (member on the listing day) and ``is_direct`` (current flag).
+
+    Both come from one small table of the sellers that have either.
+    """
+    direct = t.sellers.filter(F.col("is_direct")).select(F.col("id").alias("seller_id"), F.lit(1).alias("is_direct"))
+    badges = member_since(t.program_roster, t.sellers).join(direct, "seller_id", "full")
     return (
-        listings.join(since, "seller_id", "left")
-        .withColumn("is_wpn", member_on(F.col("date_et")))
+        listings.join(bounded_broadcast(badges), "seller_id", "left")
+        .withColumns({"is_wpn": member_on(F.col("date_et")), "is_direct": F.coalesce(F.col("is_direct"), F.lit(0))})
         .drop("always", "member_from")
-        .join(direct, "seller_id", "left")
-        .withColumn("is_direct", F.coalesce(F.col("is_direct"), F.lit(0)))
     )
 
 
@@ -94,10 +95,10 @@ def seller_day_sales(t: Tables, line: str, start: dt.date, end: dt.date) -> Data
     per_seller = items.join(orders, "seller_order_id", "left").groupBy(
         "date_et", "sku_id", "seller_id").agg(
         F.sum("total_usd").alias("seller_gmv"), F.sum("quantity").alias("seller_units"))
-    totals = per_seller.groupBy("date_et", "sku_id").agg(
-        F.sum("seller_gmv").cast("decimal(28,2)").alias("sku_day_gmv"),
-        F.sum("seller_units").alias("sku_day_units"))
-    return per_seller.join(totals, ["date_et", "sku_id"])
+    all_sellers = Window.partitionBy("date_et", "sku_id")
+    return per_seller.withColumns({
+        "sku_day_gmv": F.sum("seller_gmv").over(all_sellers).cast("decimal(28,2)"),
+        "sku_day_units": F.sum("seller_units").over(all_sellers)})
 
 
 def _attach_sales(rows: DataFrame, sales: DataFrame) -> DataFrame:
@@ -156,14 +157,14 @@ def _demand_panel(t: Tables, line: str, start: dt.date, end: dt.date, top_n: int
                   demand: Column) -> DataFrame:
     sales = seller_day_sales(t, line, start, end)
     days = sales.select("date_et", "sku_id", "sku_day_gmv", "sku_day_units").distinct().filter(demand)
-    listings = _listings(t, line, start, end).join(
-        days.select("date_et", "sku_id"), ["date_et", "sku_id"], "left_semi")
+    listings = _listings(t, line, start, end).join(days, ["date_et", "sku_id"])
     best = F.max(F.struct(
         F.col("quantity"), (-F.col("price_usd")).alias("neg_price"),
         (-F.col("sku_id")).alias("neg_sku"), (-F.coalesce(F.col("reserve_quantity"), F.lit(0)))
         .alias("neg_reserve"), F.col("price_usd"))).alias("best")
-    one = listings.groupBy("date_et", "sku_id", "seller_id").agg(best).select(
-        "date_et", "sku_id", "seller_id", F.col("best.price_usd").alias("price_usd"),
+    totals = ["sku_day_gmv", "sku_day_units"]
+    one = listings.groupBy("date_et", "sku_id", "seller_id").agg(best, *[F.max(c).alias(c) for c in totals]).select(
+        "date_et", "sku_id", "seller_id", *totals, F.col("best.price_usd").alias("price_usd"),
         F.col("best.quantity").alias("quantity"))
     w = Window.partitionBy("sku_id", "date_et")
     ranked = one.withColumns({
@@ -173,7 +174,7 @@ def _demand_panel(t: Tables, line: str, start: dt.date, end: dt.date, top_n: int
         "is_lowest", F.when(F.col("price_rank") == 1, 1).otherwise(0))
     badged = _with_badges(ranked, t)
     keys = ["date_et", "sku_id", "seller_id"]
-    out = badged.join(days, ["date_et", "sku_id"]).join(
+    out = badged.join(
         sales.select(*keys, "seller_gmv", "seller_units"), keys, "left")
     return out.select(
         "date_et", "sku_id", "seller_id", "price_usd", "quantity", "price_rank", "is_lowest",

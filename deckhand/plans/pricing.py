@@ -40,10 +40,19 @@ QUARTILE_BUCKETS = ["below-min", "min–q1", "q1–median", "median–q3", "q3
                     "above-max"]
 
 
-def _line_items(t: Tables, line: str) -> DataFrame:
-    """Items of ``line`` with their seller order's buyer and seller."""
+def _line_items(t: Tables, line: str, sellers: DataFrame | None = None, dates: Column | None = None) -> DataFrame:
+    """Items of ``line`` with their seller order's buyer and seller.
+
+    ``sellers`` (with ``seller_id``) keeps only theirs, adding its columns, before the
+    join of orders and items; ``dates`` is a condition on the items' ``ordered_at_et``.
+    """
     orders = t.seller_orders.select(F.col("id").alias("seller_order_id"), "buyer_id", "seller_id")
-    items = t.order_items.filter(F.col("product_line") == line).select(
+    if sellers is not None:
+        orders = orders.join(sellers, "seller_id")
+    items = t.order_items.filter(F.col("product_line") == line)
+    if dates is not None:
+        items = items.filter(dates)
+    items = items.select(
         F.col("id").alias("item_id"), "seller_order_id", "product_id",
         F.col("product_condition_id").alias("sku_id"), "ordered_at_et", "unit_price_usd",
         "quantity")
@@ -56,9 +65,19 @@ def _activations(t: Tables) -> DataFrame:
     return bounded_broadcast(acts)
 
 
-def _post_items(items: DataFrame, acts: DataFrame, days: int) -> DataFrame:
+def _near_activations(acts: DataFrame, days: int) -> Column:
+    """Items from ``days`` before the first activation to ``days`` after the last."""
+    first, last = acts.agg(F.min("activation_date"), F.max("activation_date")).first()
+    if first is None:
+        return F.lit(False)
+    span = dt.timedelta(days=days)
+    return (F.col("ordered_at_et") >= F.lit(first - span).cast("timestamp_ntz")) & (
+        F.col("ordered_at_et") < F.lit(last + span).cast("timestamp_ntz"))
+
+
+def _post_items(items: DataFrame, days: int) -> DataFrame:
     start = F.col("activation_date").cast("timestamp_ntz")
-    post = items.join(acts, "seller_id").filter(
+    post = items.filter(
         (F.col("ordered_at_et") >= start)
         & (F.col("ordered_at_et") < F.date_add("activation_date", days).cast("timestamp_ntz")))
     return post.select("buyer_id", "seller_id", "sku_id", "activation_date",
@@ -81,12 +100,12 @@ def _latest(keys: list[str], with_seller: bool) -> list[Column]:
 
 def price_delta_same_seller(t: Tables, line: str = LINE, days: int = 90) -> DataFrame:
     """Post-activation purchases against the last pre-activation one, same buyer, seller, SKU."""
-    items = _line_items(t, line)
     acts = _activations(t)
-    post = _post_items(items, acts, days)
+    items = _line_items(t, line, acts, _near_activations(acts, days))
+    post = _post_items(items, days)
     keys = ["buyer_id", "seller_id", "sku_id", "activation_date"]
     pre = (
-        items.join(acts, "seller_id").filter(_in_pre_window(days))
+        items.filter(_in_pre_window(days))
         .groupBy(*keys).agg(*_latest(keys, with_seller=False))
     )
     return post.join(pre, keys).select(
@@ -99,12 +118,13 @@ def price_delta_same_seller(t: Tables, line: str = LINE, days: int = 90) -> Data
 
 def price_delta_any_seller(t: Tables, line: str = LINE, days: int = 90) -> DataFrame:
     """As the same-seller delta, but the earlier purchase may come from any seller."""
-    items = _line_items(t, line)
-    post = _post_items(items, _activations(t), days)
+    acts = _activations(t)
+    dates = _near_activations(acts, days)
+    post = _post_items(_line_items(t, line, acts, dates), days)
     wanted = post.select("buyer_id", "sku_id", "activation_date").distinct()
     keys = ["buyer_id", "sku_id", "activation_date"]
     pre = (
-        items.join(wanted, ["buyer_id", "sku_id"]).filter(_in_pre_window(days))
+        _line_items(t, line, dates=dates).join(wanted, ["buyer_id", "sku_id"]).filter(_in_pre_window(days))
         .groupBy(*keys).agg(*_latest(keys, with_seller=True))
     )
     return post.join(pre, keys).select(
@@ -121,8 +141,9 @@ def repurchase_pairs(t: Tables, line: str = LINE, start: dt.datetime = REPURCHAS
     """Per roster-seller item of ``line`` from ``cutover``: the buyer's earlier purchases.
 
     Earlier purchases are items of the line from any seller with the same buyer, product
-    and SKU in ``[start, cutover)``, so no item matches itself.  Instead of one row per (later, earlier) pair, each later item gets
-    one row: how many earlier items match, the latest of them, and their price range.
+    and SKU in ``[start, cutover)``, so no item matches itself.  Instead of one row per
+    (later, earlier) pair, each later item gets one row: how many earlier items match, the
+    latest of them, and their price range.
     The earlier side is aggregated per (buyer, product, SKU) before the join, so the
     output and every intermediate stay linear in the number of items.
     """
@@ -158,7 +179,7 @@ def repurchase_pairs(t: Tables, line: str = LINE, start: dt.datetime = REPURCHAS
 
 def _program_sales(t: Tables, line: str) -> DataFrame:
     members = bounded_broadcast(listed_sellers(t.program_roster, t.sellers).select("seller_id"))
-    return _line_items(t, line).join(members, "seller_id", "left_semi").withColumn(
+    return _line_items(t, line, members).withColumn(
         "order_date", F.to_date("ordered_at_et"))
 
 

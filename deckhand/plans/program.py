@@ -111,20 +111,21 @@ def program_roster_sellers(t: Tables, activation_date: str | None = None) -> Dat
         "seller_id", "seller_name", "seller_segment", "is_direct")
 
 
-def _line_seller_orders(t: Tables, line: str) -> DataFrame:
-    """Seller orders that have at least one item of ``line``."""
+def _with_line_item(orders: DataFrame, t: Tables, line: str) -> DataFrame:
+    """Those of some seller orders that have at least one item of ``line``."""
     items = t.order_items.filter(F.col("product_line") == line).select(
         F.col("seller_order_id").alias("id"))
-    return t.seller_orders.join(items, "id", "left_semi")
+    return orders.join(items, "id", "left_semi")
 
 
 def program_buyers(t: Tables, line: str = LINE, start: dt.date = PERIOD_START,
                    end: dt.date = PERIOD_END) -> DataFrame:
     """Distinct buyers of ``line`` from roster sellers, seller order time in [start, end]."""
     members = bounded_broadcast(listed_sellers(t.program_roster, t.sellers).select("seller_id"))
-    orders = _line_seller_orders(t, line).filter(_closed_day_range("ordered_at_et", start, end))
+    orders = t.seller_orders.filter(_closed_day_range("ordered_at_et", start, end)).join(
+        members, "seller_id", "left_semi")
     return (
-        orders.join(members, "seller_id", "left_semi")
+        _with_line_item(orders, t, line)
         .select("buyer_id").filter(F.col("buyer_id").isNotNull()).distinct()
     )
 
@@ -132,8 +133,8 @@ def program_buyers(t: Tables, line: str = LINE, start: dt.date = PERIOD_START,
 def line_buyer_count(t: Tables, line: str = LINE, start: dt.date = PERIOD_START,
                      end: dt.date = PERIOD_END) -> DataFrame:
     """One row: distinct buyers of ``line`` with seller order time in [start, end]."""
-    orders = _line_seller_orders(t, line).filter(_closed_day_range("ordered_at_et", start, end))
-    return orders.agg(F.countDistinct("buyer_id").alias("buyers"))
+    orders = t.seller_orders.filter(_closed_day_range("ordered_at_et", start, end))
+    return _with_line_item(orders, t, line).agg(F.countDistinct("buyer_id").alias("buyers"))
 
 
 # Cohorts ------------------------------------------------------------------------------
@@ -146,8 +147,8 @@ def _cohort_sellers(t: Tables, activation_text: str) -> DataFrame:
 def cohort_order_amounts(t: Tables, line: str = LINE, activation_date: str = COHORT_TEXT) -> DataFrame:
     """Distinct (seller_key, product_amount_usd) of a cohort's completed orders with a line item."""
     sellers = bounded_broadcast(_cohort_sellers(t, activation_date))
-    orders = _line_seller_orders(t, line).filter(F.col("seller_order_status") == "Complete")
-    return orders.join(sellers, "seller_id").select("seller_key", "product_amount_usd").distinct()
+    orders = t.seller_orders.filter(F.col("seller_order_status") == "Complete").join(sellers, "seller_id")
+    return _with_line_item(orders, t, line).select("seller_key", "product_amount_usd").distinct()
 
 
 def pre_post_summary(t: Tables, line: str = LINE, activation_date: str = COHORT_TEXT,
@@ -157,21 +158,17 @@ def pre_post_summary(t: Tables, line: str = LINE, activation_date: str = COHORT_
     Seller orders are taken within ``months`` either side of activation (closed, on the
     order time); each item is labelled by its own date, so activation day is post.
     """
-    roster = t.program_roster.filter(F.col("wpn_activation_date") == activation_date)
-    cohort = bounded_broadcast(
-        t.sellers.select(F.col("id").alias("seller_id"), F.col("key").alias("seller_key"))
-        .join(roster.select("seller_key", parse_loose_date("wpn_activation_date")
-                            .alias("activation_date")).distinct(), "seller_key"))
-    orders = t.seller_orders.filter(F.col("seller_order_status") == "Complete").select(
-        F.col("id").alias("seller_order_id"), "seller_id", "ordered_at_et")
+    cohort = bounded_broadcast(_cohort_sellers(t, activation_date))
+    act = parse_loose_date(F.lit(activation_date))
+    orders = t.seller_orders.filter(
+        (F.col("seller_order_status") == "Complete")
+        & F.col("ordered_at_et").between(F.add_months(act, -months).cast("timestamp_ntz"),
+                                         F.add_months(act, months).cast("timestamp_ntz"))
+    ).select(F.col("id").alias("seller_order_id"), "seller_id")
     items = t.order_items.filter(F.col("product_line") == line).select(
         "seller_order_id", F.col("ordered_at_et").alias("item_at"), "total_usd")
-    act = F.col("activation_date")
     rows = (
         orders.join(cohort, "seller_id")
-        .filter(F.col("ordered_at_et").between(
-            F.add_months(act, -months).cast("timestamp_ntz"),
-            F.add_months(act, months).cast("timestamp_ntz")))
         .join(items, "seller_order_id")
         .withColumn("period", F.when(F.to_date("item_at") < act, f"pre_{months}_months")
                     .otherwise(f"post_{months}_months"))

@@ -17,6 +17,7 @@ last year, roster), all keyed by seller id, so each is one row per seller.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,12 @@ def _in_period(col: str, start: dt.date, end: dt.date) -> Column:
         F.col(col) < F.lit(end).cast("timestamp_ntz"))
 
 
+def _year_before(day: dt.date) -> dt.date:
+    """The same day a year earlier; 28 February for 29 February."""
+    last = calendar.monthrange(day.year - 1, day.month)[1]
+    return day.replace(year=day.year - 1, day=min(day.day, last))
+
+
 def _period_items(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     orders = t.seller_orders.filter(
         _in_period("ordered_at_et", start, end)
@@ -50,7 +57,7 @@ def _period_items(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
              F.col("is_direct_order").alias("so_direct"))
     items = t.order_items.filter(_in_period("ordered_at_et", start, end)).select(
         "seller_order_id", "product_line", "is_sealed", "is_direct_order", "quantity", "total_usd",
-        "ordered_at_et")
+        "ordered_at_et", "product_condition_id")
     return items.join(orders, "seller_order_id")
 
 
@@ -83,6 +90,7 @@ def seller_period_metrics(t: Tables, start: dt.date = PERIOD_START,
         F.countDistinct(F.to_date("ordered_at_et")).alias("selling_days"),
         F.countDistinct("seller_order_id").alias("order_count"),
         _sum_if(F.col("is_direct_order") == yes, "total_usd").cast(money).alias("direct_gmv"),
+        F.countDistinct("product_condition_id").alias("skus_sold"),
     )
 
 
@@ -104,19 +112,17 @@ def _address(s: str = "shipping_") -> Column:
 def seller_profile(t: Tables, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END,
                    as_of: dt.date = AS_OF) -> DataFrame:
     """One row per seller that is neither an employee nor a test account (both exactly false)."""
-    prior_start = start.replace(year=start.year - 1)
-    prior_end = end.replace(year=end.year - 1)
     cur = seller_period_metrics(t, start, end)
-    prior = _period_items(t, prior_start, prior_end).groupBy("seller_id").agg(
+    prior = _period_items(t, _year_before(start), _year_before(end)).groupBy("seller_id").agg(
         F.sum("total_usd").alias("prior_year_gmv"))
     roster = t.program_roster.select(
         F.col("seller_key"),
-        (F.col("wpn_activation_date").isNotNull()
-         & (F.col("wpn_deactivation_date").isNull()
-            | (parse_loose_date("wpn_deactivation_date") >= F.lit(start)))).alias("_in_period"),
         parse_loose_date("wpn_activation_date").alias("wpn_activation_date"),
         parse_loose_date("wpn_deactivation_date").alias("wpn_deactivation_date"),
         "test_group",
+    ).withColumn(
+        "_in_period", F.col("wpn_activation_date").isNotNull()
+        & (F.col("wpn_deactivation_date").isNull() | (F.col("wpn_deactivation_date") >= F.lit(start)))
     ).groupBy("seller_key").agg(
         F.max("_in_period").alias("_in_period"),
         F.min("wpn_activation_date").alias("wpn_activation_date"),
@@ -167,6 +173,7 @@ def seller_profile(t: Tables, start: dt.date = PERIOD_START, end: dt.date = PERI
         F.coalesce(F.col("units"), F.lit(0)).alias("total_items_sold"),
         F.coalesce(F.col("sealed_units"), F.lit(0)).alias("sealed_items_sold"),
         F.coalesce(F.col("singles_units"), F.lit(0)).alias("cards_sold"),
+        F.coalesce(F.col("skus_sold"), F.lit(0)).alias("skus_sold"),
         "date_joined", F.col("last_sale_at").alias("last_sale_date"),
         _yn(F.col("last_sale_at") >= F.date_sub(F.lit(as_of), 90).cast("timestamp_ntz"))
         .alias("active_last_90_days"),
@@ -211,7 +218,7 @@ def stored_seller_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_seller_period_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return seller_period_metrics(Tables(spark, root)).drop("direct_gmv")
+    return seller_period_metrics(Tables(spark, root)).drop("direct_gmv", "skus_sold")
 
 
 def run_seller_profile(spark: SparkSession, root: str) -> DataFrame:
