@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deckhand.plans import (
-    affinity, audiences, badges, competition, demand_model, forecast, pricing, program, sellers,
+    affinity, audiences, badges, competition, demand_model, forecast, pricing, program, sellers, stock, visits,
 )
 from deckhand.sources import loads
 from deckhand.streaming import events
@@ -43,6 +43,11 @@ JOBS: list[Job] = [
     Job("contacted_sellers", audiences.run_contacted_sellers, audiences.CONTACTED_SELLERS_SQL),
     Job("support_ticket_contacts", audiences.run_support_ticket_contacts),
     Job("open_deal_sellers", audiences.run_open_deal_sellers, audiences.OPEN_DEAL_SELLERS_SQL),
+    Job("seller_survey_audience", audiences.run_seller_survey_audience,
+        audiences.SELLER_SURVEY_AUDIENCE_SQL),
+    Job("restock_plan", stock.run_restock_plan, stock.RESTOCK_PLAN_SQL),
+    Job("seller_sell_through", stock.run_seller_sell_through, stock.SELLER_SELL_THROUGH_SQL),
+    Job("session_conversion", visits.run_session_conversion, visits.SESSION_CONVERSION_SQL),
     Job("direct_seller_count", audiences.run_direct_seller_count, audiences.DIRECT_SELLER_COUNT_SQL),
     Job("roster_resolution", program.run_roster_resolution, program.ROSTER_RESOLUTION_SQL),
     Job("program_roster_sellers", program.run_program_roster_sellers,

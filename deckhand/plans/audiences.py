@@ -9,9 +9,9 @@ Jobs
 ``seller_gmv_cohorts``      per seller business: mean monthly GMV of the last 90 days and a tier.
 ``contacted_sellers``       seller businesses reached by a completed meeting or call.
 ``open_deal_sellers``       businesses with an open deal in chosen sales pipelines.
+``seller_survey_audience``  each selling business once, with its tier and recent contacts.
 ``direct_seller_count``     number of sellers enrolled in Direct.
-``support_ticket_contacts`` seller businesses and e-mails from recent seller support tickets
-                            (takes the support desk's ticket, form and user tables).
+``support_ticket_contacts`` seller businesses and e-mails from recent seller support tickets.
 ``table_preview``           the first rows of any source table, in key order.
 
 Every cutoff is an argument (``as_of``), never the clock, so a rerun is reproducible.
@@ -196,6 +196,30 @@ def open_deal_sellers(t: Tables, pipelines: Sequence[str] = tuple(OPEN_DEAL_PIPE
     )
 
 
+def seller_survey_audience(t: Tables, as_of: dt.datetime = dt.datetime(2026, 4, 1),
+                           forms: Sequence[str] = tuple(SELLER_TICKET_FORMS),
+                           pipelines: Sequence[str] = tuple(OPEN_DEAL_PIPELINES),
+                           excluded_stages: Sequence[str] = tuple(CLOSED_DEAL_STAGES)) -> DataFrame:
+    """Each selling business once: contact, GMV tier, and what contact there was with it lately.
+
+    Businesses are those of :func:`seller_gmv_cohorts`.  The flags, never NULL, tell of a
+    completed meeting or call, a support ticket and an open deal.
+    """
+    day = as_of.date()
+    groups = {
+        "had_meeting": contacted_sellers(t, "MEETING", day).select("entity_id"),
+        "had_call": contacted_sellers(t, "CALL", day).select("entity_id"),
+        "had_ticket": support_ticket_contacts(t, forms, day).select("entity_id"),
+        "is_gap_seller": open_deal_sellers(t, pipelines, excluded_stages).select(
+            F.col("gap_sellers").alias("entity_id")),
+    }
+    out = seller_gmv_cohorts(t, as_of).filter(F.col("entity_id").isNotNull())
+    for name, entities in groups.items():
+        out = out.join(entities.distinct().withColumn(name, F.lit(True)), "entity_id", "left")
+    return out.select("entity_id", "entity_name", "name", "email", "average_30_day_sales_past_90", "gmv_cohort",
+                      *[F.coalesce(name, F.lit(False)).alias(name) for name in groups])
+
+
 def direct_seller_count(t: Tables) -> DataFrame:
     """One row: distinct sellers with ``is_direct`` true."""
     return t.sellers.filter(is_true("is_direct")).agg(
@@ -248,6 +272,10 @@ def run_open_deal_sellers(spark: SparkSession, root: str) -> DataFrame:
     return open_deal_sellers(Tables(spark, root))
 
 
+def run_seller_survey_audience(spark: SparkSession, root: str) -> DataFrame:
+    return seller_survey_audience(Tables(spark, root))
+
+
 def run_direct_seller_count(spark: SparkSession, root: str) -> DataFrame:
     return direct_seller_count(Tables(spark, root))
 
@@ -317,3 +345,27 @@ WHERE deal_pipeline_id IN ('seller_growth', 'direct_onboarding', 'store_program'
 DIRECT_SELLER_COUNT_SQL = "SELECT count(DISTINCT id) AS direct_sellers FROM sellers WHERE is_direct"
 
 TABLE_PREVIEW_SQL = "SELECT * FROM order_items ORDER BY id NULLS LAST LIMIT 100"
+
+SELLER_SURVEY_AUDIENCE_SQL = f"""
+WITH tiers AS ({SELLER_GMV_COHORTS_SQL.strip().rstrip(';')}),
+contacts AS (
+  SELECT company_id, engagement_type FROM crm_engagements
+  WHERE outcome = 'COMPLETED' AND created_at >= TIMESTAMP '2026-01-01'
+), tickets AS (
+  SELECT s.entity_id FROM support_tickets k
+  JOIN seller_orders o ON upper(trim(o.order_number)) = upper(trim(k.order_number))
+  JOIN sellers s ON s.id = o.seller_id
+  WHERE k.form_name IN ({", ".join(f"'{name}'" for name in SELLER_TICKET_FORMS)})
+    AND k.received_at >= TIMESTAMP '2026-01-01'
+), deals AS (
+  SELECT company_id FROM crm_deals
+  WHERE deal_pipeline_id IN ({", ".join(f"'{name}'" for name in OPEN_DEAL_PIPELINES)})
+    AND deal_pipeline_stage_id NOT IN ({", ".join(f"'{name}'" for name in CLOSED_DEAL_STAGES)})
+)
+SELECT entity_id, entity_name, name, email, average_30_day_sales_past_90, gmv_cohort,
+  EXISTS (SELECT 1 FROM contacts WHERE company_id = entity_id AND engagement_type = 'MEETING'),
+  EXISTS (SELECT 1 FROM contacts WHERE company_id = entity_id AND engagement_type = 'CALL'),
+  EXISTS (SELECT 1 FROM tickets k WHERE k.entity_id = tiers.entity_id),
+  EXISTS (SELECT 1 FROM deals WHERE company_id = entity_id)
+FROM tiers WHERE entity_id IS NOT NULL
+"""
