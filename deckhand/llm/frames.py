@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from deckhand.session import shared_dir
 
+# Texts that a worker holds as Python strings at once.
+SLICE_TEXTS = 1000
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``<root>/<name>.parquet``, a file or a folder of part files.
@@ -39,6 +42,13 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``SLICE_TEXTS`` at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_TEXTS):
+            yield batch.slice(first, SLICE_TEXTS)
+
+
 def add_columns(df: DataFrame, text_col: str, fields: str,
                 compute: Callable[[list[str | None]], Sequence], keep: Sequence[str] | None = None) -> DataFrame:
     """Append columns that ``compute`` derives from the texts of each Arrow batch.
@@ -56,7 +66,7 @@ def add_columns(df: DataFrame, text_col: str, fields: str,
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             made = compute(batch.column(text_col).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in names),

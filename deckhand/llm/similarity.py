@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckhand.llm.frames import durable, read_table
+from deckhand.llm.frames import durable, read_table, slices
 from deckhand.llm.words import mix, runs, split_words, word_hashes
 from deckhand.operators.membership import bounded_broadcast
 
@@ -21,8 +21,6 @@ LEAST_PERCENT = 80
 BUCKET_HASHES = 1_000_000
 # Shingles of the texts that one task compares; a larger group is compared block by block.
 BLOCK_SHINGLES = 4_000_000
-# Texts whose shingles a worker holds at once.
-SLICE_TEXTS = 1000
 LEAF_TEXTS = 8
 FANOUT = 4
 
@@ -69,13 +67,6 @@ def probes(shingles: np.ndarray) -> np.ndarray:
     return shingles[:size - least_shared(size) + spare(size) + 1]
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, at most ``SLICE_TEXTS`` at a time."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, SLICE_TEXTS):
-            yield batch.slice(first, SLICE_TEXTS)
-
-
 def read_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, size, digest, probes`` of each text.
 
