@@ -10,7 +10,7 @@ import numpy as np
 
 # Texts are worked on in runs of about this many characters, which bounds the arrays;
 # a longer text is a run of its own.
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 18
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
