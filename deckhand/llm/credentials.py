@@ -24,8 +24,10 @@ ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+")
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|account|client_?id|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]{3,})""",
                      re.IGNORECASE | re.ASCII)
 MIXED = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIXED_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 
-# Parts belong together within so many characters and the same paragraph.
+# Parts belong together within so many characters and the same paragraph.  One that
+# crosses this border belongs to them whole.
 SCOPE_CHARS = 200
 
 KINDS = ("assign", "access", "hex", "linked_secret", "linked_account", "linked_endpoint")
@@ -51,19 +53,36 @@ def is_mixed(value: str) -> bool:
 
 
 def scopes(text: str, anchors: list[Span]) -> list[tuple[int, int]]:
-    """Stretches around the anchors, merged where they overlap and cut at empty lines."""
+    """Stretches around the anchors, merged where they overlap and cut at empty lines.
+
+    A border inside a run of key characters moves outwards to its end.  No character is
+    passed twice in each direction, however many anchors stand in a run.
+    """
     out: list[tuple[int, int]] = []
     for start, _, end in sorted(anchors):
         low = max(text.rfind("\n\n", max(0, start - SCOPE_CHARS), start) + 1, start - SCOPE_CHARS, 0)
         cut = text.find("\n\n", end, end + SCOPE_CHARS)
         high = cut if cut >= 0 else min(len(text), end + SCOPE_CHARS)
-        if out and low <= out[-1][1] and "\n\n" not in text[out[-1][1]:start]:
-            out[-1] = (out[-1][0], max(high, out[-1][1]))
+        last = out[-1][1] if out else 0
+        while last < low and text[low - 1] in MIXED_CHARS and text[low] in MIXED_CHARS:
+            low -= 1
+        while last < high < len(text) and text[high - 1] in MIXED_CHARS and text[high] in MIXED_CHARS:
+            high += 1
+        if out and low <= last and "\n\n" not in text[last:start]:
+            out[-1] = (out[-1][0], max(high, last))
         else:
             out.append((low, high))
     return out
 
 
+def within(parts: list[Span], low: int, high: int) -> list[Span]:
+    """The sorted parts that stand in a stretch or cross one of its borders."""
+    first = bisect_left(parts, (low,))
+    while first and parts[first - 1].end > low:
+        first -= 1
+    return parts[first:bisect_left(parts, (high,))]
+
+
 def linked_spans(text: str, plain: list[Span]) -> list[Span]:
     """Weak parts whose complements stand in the same scope.
 
@@ -85,11 +104,8 @@ def linked_spans(text: str, plain: list[Span]) -> list[Span]:
             near = taken[max(0, bisect_left(taken, (m.start(), 0)) - 1):bisect_left(taken, (m.end(), 0))]
             if is_mixed(m[0]) and not any(start < m.end() and m.start() < end for start, end in near):
                 secrets.append(Span(m.start(), 3, m.end()))
-        known = plain[bisect_left(plain, (low,)):bisect_left(plain, (high,))]
-        if secrets or any(s.kind != 1 for s in known):
-            out += secrets
-            for parts in (accounts, endpoints):
-                out += parts[bisect_left(parts, (low,)):bisect_left(parts, (high,))]
+        if secrets or any(s.kind != 1 for s in within(plain, low, high)):
+            out += [*secrets, *within(accounts, low, high), *within(endpoints, low, high)]
     return out
 
 
