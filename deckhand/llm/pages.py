@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from deckhand.llm.frames import durable, read_table
+from deckhand.operators.membership import bounded_broadcast
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -39,8 +40,10 @@ CALLED = re.compile(
     r"|subscribe|popup|modal|sidebar|related|share|sharing|social|notice|alert|toolbar|widget|contentinfo"
     r"|complementary|search)(?=[\s_-]|$)", re.I)
 
-# A part that so many different pages of one host hold belongs to the site's template.
+# A part belongs to the site's template if so many different pages of one host hold it, and
+# this share of them.  On a large host, a few pages can have a list or a table in common.
 TEMPLATE_PAGES = 10
+TEMPLATE_SHARE = 0.1
 # Up to so many template parts (8 bytes each) are broadcast; more are joined to their pages.
 BROADCAST_PARTS = 1_000_000
 
@@ -73,8 +76,8 @@ class Part(NamedTuple):
 def parse(html: str, host: str) -> tuple[list[Block], list[Part]]:
     """Blocks of text in page order, and the elements that could belong to a template.
 
-    An article, what holds one, and paragraphs and the like in one are never listed, since
-    texts quote and copy each other.
+    An article, what holds one, and single paragraphs, headings, rows and the like are never
+    listed, since texts quote and copy each other.
     """
     blocks: list[Block] = []
     parts: list[Part] = []
@@ -98,7 +101,7 @@ def parse(html: str, host: str) -> tuple[list[Block], list[Part]]:
             done = stack.pop()
             key = xxh3_64_intdigest("\0".join(done.parts)) >> 1
             stack[-1].parts.append(f"{done.name} {key}")
-            own = done.name in MAIN or done.name in PROSE if done.main else mains > done.first_main
+            own = done.name in PROSE or (done.name in MAIN if done.main else mains > done.first_main)
             if done.name not in INLINE and not own and done.first_block < len(blocks):
                 parts.append(Part(xxh3_64_intdigest(f"{host} {done.name} {key}") >> 1, done.first_block, len(blocks)))
 
@@ -168,24 +171,31 @@ def main_text(html: str | None, url: str | None, is_template) -> str:
 
 
 def template_parts(pages: DataFrame) -> DataFrame:
-    """``key`` of each part that recurs on ``TEMPLATE_PAGES`` different pages of its host.
+    """``key`` of each part that recurs on enough different pages of its host.
 
     Pages with the same longest block are copies and count once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, digests = [], []
+            hosts, keys, digests = [], [], []
             for url, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                blocks, parts = parse(html or "", host_of(url))
-                own = {part.key for part in parts}
+                name = host_of(url)
+                blocks, parts = parse(html or "", name)
+                host = xxh3_64_intdigest(name) >> 1
+                # The host is listed like a part that all of its pages hold.
+                own = {host, *(part.key for part in parts)}
                 keys += own
+                hosts += [host] * len(own)
                 digests += [xxh3_64_intdigest(max((b.text for b in blocks), key=len, default="")) >> 1] * len(own)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(digests, pa.int64())],
-                                             names=["key", "page"])
-
-    found = pages.select("url", "html").mapInArrow(run, "key long, page long")
-    return (found.groupBy("key", "page").agg(F.lit(1).alias("one"))
-            .groupBy("key").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES).select("key"))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (hosts, keys, digests)],
+                                             names=["host", "key", "page"])
+
+    found = pages.select("url", "html").mapInArrow(run, "host long, key long, page long")
+    often = durable(found.groupBy("host", "key", "page").agg(F.lit(1).alias("one"))
+                    .groupBy("host", "key").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES))
+    hosts = often.where("key = host").select("host", F.col("pages").alias("all_pages"))
+    return (often.where("key <> host").join(bounded_broadcast(hosts), "host")
+            .where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")).select("key"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
