@@ -173,7 +173,8 @@ def main_text(html: str | None, url: str | None, is_template) -> str:
 def template_parts(pages: DataFrame) -> DataFrame:
     """``key`` of each part that recurs on enough different pages of its host.
 
-    Pages with the same longest block are copies and count once.
+    Pages with the same blocks are copies and count once.  A single block would not tell
+    pages apart, since even the longest can belong to the template.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +187,7 @@ def template_parts(pages: DataFrame) -> DataFrame:
                 own = {host, *(part.key for part in parts)}
                 keys += own
                 hosts += [host] * len(own)
-                digests += [xxh3_64_intdigest(max((b.text for b in blocks), key=len, default="")) >> 1] * len(own)
+                digests += [xxh3_64_intdigest("\0".join(b.text for b in blocks)) >> 1] * len(own)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (hosts, keys, digests)],
                                              names=["host", "key", "page"])
 
