@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.llm.frames import durable, read_table, slices
@@ -67,21 +67,33 @@ def probes(shingles: np.ndarray) -> np.ndarray:
     return shingles[:size - least_shared(size) + spare(size) + 1]
 
 
+def with_hash(docs: DataFrame) -> DataFrame:
+    """Add ``text_hash``, which tells texts apart that share an id."""
+    return docs.withColumn("text_hash", F.xxhash64("text"))
+
+
 def read_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, digest, probes`` of each text.
+    """``doc_id, text_hash, size, digest, probes`` of each text.
 
-    Texts with the same shingles form a class, which the digest names.
+    Texts with the same shingles form a class, which the digest names.  An id and the hash
+    of its text name a text, also if ids repeat or are null.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets([text or "" for text in batch.column(1).to_pylist()])
             digests = [int(mix(s).sum(dtype=np.uint64) >> np.uint64(1)) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.int64()),
                  pa.array([probes(s).tobytes() for s in sets], pa.binary())],
-                names=["doc_id", "size", "digest", "probes"])
+                names=["doc_id", "text_hash", "size", "digest", "probes"])
+
+    return with_hash(docs.select("doc_id", "text")).mapInArrow(
+        run, "doc_id long, text_hash long, size long, digest long, probes binary")
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, digest long, probes binary")
+
+def same_text(left: DataFrame, right: DataFrame) -> Column:
+    """Whether rows of two frames have the same ``doc_id``, null or not, and ``text_hash``."""
+    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
 
 
 def deal(rows: DataFrame, buckets: int) -> DataFrame:
@@ -303,20 +315,26 @@ class SignatureTree:
         return [self.find(i) for i in range(len(self.sets))]
 
 
-def true_links(docs: DataFrame, classes: DataFrame, candidates: DataFrame) -> DataFrame:
+def true_links(docs: DataFrame, classes: DataFrame, candidates: DataFrame, repeated: bool) -> DataFrame:
     """Links ``a, b`` that connect all classes that truly link, and no others.
 
     ``candidates`` has ``id, root`` of connected classes.  One text of each is compared
     within its group.  A group too large for a task is cut into blocks, and each block
-    meets every other.
+    meets every other.  ``repeated`` tells whether rows repeat both id and text.
     """
     members = candidates.union(candidates.select("root", "root").distinct()).join(
-        classes, F.col("id") == F.col("digest")).select("doc_id", "digest", "root", "size")
+        classes, F.col("id") == F.col("digest")).select("first", "digest", "root", "size")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     own = F.pmod(F.xxhash64("digest", F.lit(1)), F.col("blocks"))
-    members = durable(members.join(blocks, "root").select("doc_id", "digest", "root", "blocks", own.alias("block")))
+    members = durable(members.join(blocks, "root").select(
+        "first.doc_id", "first.text_hash", "digest", "root", "blocks", own.alias("block")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    grouped = docs.select("doc_id", "text").join(bounded_broadcast(members), "doc_id").select("*", other).select(
+    texts = with_hash(docs.select("doc_id", "text"))
+    found = texts.join(bounded_broadcast(members), same_text(texts, members)).select(
+        "digest", "text", "root", "blocks", "block")
+    if repeated:
+        found = found.dropDuplicates(["digest"])
+    grouped = found.select("*", other).select(
         "digest", "text", "root", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
 
     def run(table: pa.Table) -> pa.Table:
@@ -328,28 +346,39 @@ def true_links(docs: DataFrame, classes: DataFrame, candidates: DataFrame) -> Da
     return grouped.groupBy("root", "left", "right").applyInArrow(run, "a long, b long")
 
 
-def link_similar(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of each row of ``docs`` (``doc_id``, ``text``).
+def link_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, first`` of each row of ``docs`` (``doc_id``, ``text``).
 
-    Documents link when they share ``LEAST_PERCENT`` of their distinct five-word shingles;
-    a component is named by its smallest id.  Texts without a word (null and empty ones
-    too) link with nothing.  Rows that share an id and differ in text are read apart.
-    Rows without an id get the id of what they link to, or null.
+    ``first`` is the ``doc_id`` and ``text_hash`` of one text in the row's component: the one
+    with the smallest id, null last, then with the smallest hash.  See :func:`link_similar`.
     """
     texts = durable(read_texts(docs))
-    classes = durable(texts.where("size > 0 and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.max("size").alias("size")))
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    classes = durable(texts.where("size > 0").groupBy("digest").agg(
+        F.min(name).alias("first"), F.max("size").alias("size")))
     total = classes.agg(F.sum("size")).first()[0] or 0
     buckets = int(total * (100 - LEAST_PERCENT * 7 // 8) / 100 / BUCKET_HASHES) + 1
     candidates = components(candidate_links(texts, classes, buckets))
-    linked = components(true_links(docs, classes, candidates))
+    repeated = not texts.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
+    linked = components(true_links(docs, classes, candidates, repeated))
     named = (classes.join(linked, F.col("digest") == F.col("id"), "left")
-             .select("digest", "doc_id", F.coalesce("root", "digest").alias("root")))
-    least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "root").select("digest", "component_id")
+             .select("digest", "first", F.coalesce("root", "digest").alias("root")))
+    least = named.groupBy("root").agg(F.min("first").alias("first"))
+    named = named.select("digest", "root").join(least, "root").select("digest", "first")
     return texts.join(named, "digest", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_hash", F.col("size").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.col("first")).otherwise(name).alias("first"))
+
+
+def link_similar(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of each row of ``docs`` (``doc_id``, ``text``).
+
+    Documents link when they share ``LEAST_PERCENT`` of their distinct five-word shingles;
+    a component is named by its smallest id.  Texts without a word (null and empty ones
+    too) link with nothing.  Rows that share an id and differ in text are read apart.
+    Rows without an id link like others; a component of such rows alone has a null name.
+    """
+    return link_texts(docs).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:
