@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.llm.credentials import mask_secrets
-from deckhand.llm.frames import read_table
+from deckhand.llm.frames import durable, read_table
 from deckhand.llm.languages import fit_languages, identify_languages
 from deckhand.llm.mixing import mix_documents
 from deckhand.llm.packing import pack, tokenize
-from deckhand.llm.similarity import link_similar
+from deckhand.llm.similarity import link_texts, same_text, with_hash
 from deckhand.operators.membership import bounded_broadcast
 from deckhand.session import shared_dir
 
@@ -27,18 +27,22 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones.
+    """Keep one document of each group of similar ones: the one with the smallest id, null last.
 
-    Of rows that repeat an id, one stays.  Rows without an id stay.
+    Rows that share an id, or have none, are told apart by their texts.  Of rows that repeat
+    both, one stays.
     """
     docs = docs.select(*COLUMNS)
-    copies = link_similar(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(bounded_broadcast(copies), "doc_id", "left_anti")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    texts = link_texts(docs).groupBy("doc_id", "text_hash").agg(
+        F.count("*").alias("rows"), F.min("first").alias("first"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    extra = durable(texts.select("doc_id", "text_hash", (~is_first).alias("copy"), "rows").where("copy or rows > 1"))
+    copies, repeated = (bounded_broadcast(extra.where(which)) for which in ("copy", "not copy"))
+    docs = with_hash(docs)
+    kept = docs.join(copies, same_text(docs, copies), "left_anti")
     if not repeated.isEmpty():
-        repeated = bounded_broadcast(repeated)
-        kept = kept.join(repeated, "doc_id", "left_anti").union(
-            kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.join(repeated, same_text(kept, repeated), "left_anti").union(
+            kept.join(repeated, same_text(kept, repeated), "left_semi").dropDuplicates(["doc_id", "text_hash"]))
     return kept.select(*COLUMNS)
 
 

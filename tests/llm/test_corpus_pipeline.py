@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm.conftest import passage
 
 
 def test_stages_keep_their_promises(spark, odd_docs, no_docs, tmp_path):
@@ -16,3 +17,12 @@ def test_stages_keep_their_promises(spark, odd_docs, no_docs, tmp_path):
         if name == "odd":
             assert kept[0] == [0, 1, 2, 3, 4, 7, 8, 10] and kept[1] == [0, 1, 4, 7, 10]
             assert kept[3] == kept[4]
+
+
+def test_copies_are_removed_by_row(spark):
+    a, b, c, d = (passage(i, 100) for i in range(1, 5))
+    rows = [(1, a), (2, a + " end"), (2, b), (2, c), (2, c), (None, b + " end"), (None, d), (None, d), (None, d + " end")]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.without_copies(spark, docs, "").collect()]
+    assert len(kept) == 4 and set(kept) == {(1, a), (2, b), (2, c), (None, d)}
