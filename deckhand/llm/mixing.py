@@ -7,10 +7,11 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckhand.llm.frames import durable, read_table
+from deckhand.operators.membership import bounded_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -18,6 +19,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 # so many blocks are balanced together in the next step.
 BLOCK_ROWS = 4096
 BLOCKS_TOGETHER = 1024
+# Copies of a repeated row that one task writes at once.
+COPIES_TOGETHER = 1000
 # Documents of all lengths that each source holds back for the end.
 HELD_ROWS = 12
 
@@ -93,26 +96,28 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
                 seed: int = 0) -> DataFrame:
     """How often each document goes into the mix, so that sources come near their targets.
 
-    ``sizes`` has ``doc_id, source, size``, a row per document; other columns are ignored.
-    Returns ``doc_id, size, source_size, target, copies``.  A source whose target is 1.3
+    ``sizes`` has ``doc_id, source, size``, a row per document, and ``row_hash, number`` if
+    ids repeat or are missing; other columns are ignored.  Returns these keys with
+    ``size, source_size, target, copies``.  A source whose target is 1.3
     times its size gives every document once and three tenths of them again.  Which
     ones is drawn by the cube method in blocks, then among what the blocks left open,
     then per source.  Reruns agree; documents of size 0 and null sources take part like
     others; an empty table gives an empty result.
     """
-    sizes = sizes.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    key = ["doc_id", *(name for name in ("row_hash", "number") if name in sizes.columns)]
+    sizes = sizes.select(*key, "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
     blocks = F.ceil(F.col("source_rows") / BLOCK_ROWS)
     units = (sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("whole", F.floor(ratio)).withColumn("chance", ratio - F.floor(ratio))
-             .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks))
+             .withColumn("block", F.pmod(F.xxhash64(*key, F.lit(seed)), blocks))
              .withColumn("held", F.lit(False)))
     schema = units.schema
 
     def settle(table: pa.Table, first: bool = False, last: bool = False) -> pa.Table:
         # Long documents first, so that what stays open to the end is short.
-        table = table.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        table = table.sort_by([("size", "descending"), *((name, "ascending") for name in key)])
         size, chance = table.column("size").to_pylist(), table.column("chance").to_pylist()
         held, block = table.column("held").to_numpy().copy(), table.column("block")[0].as_py()
         if first and block == 0:
@@ -140,26 +145,57 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     # Settled and open rows go on together here: there are two for each block at most.
     third = second.withColumn("block", F.lit(0).cast("long")).groupBy("source").applyInArrow(finish, schema)
     return first.where(~is_open).union(third).select(
-        "doc_id", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
+        *key, "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size`` of each document; the size is its number of words, 0 for null."""
-    return durable(docs.select("doc_id", "source", F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    """``doc_id, row_hash, number, source, size`` of each document; the size is its number of words, 0 for null.
+
+    ``row_hash`` tells rows apart that share an id, and ``number`` those that are equal in
+    all columns; it is 0 for others.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    sizes = durable(docs.select("doc_id", row_hash(docs), F.monotonically_increasing_id().alias("number"), "source", words))
+    equal = sizes.groupBy("doc_id", "row_hash").count().where("count > 1").select(
+        F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"))
+    if equal.isEmpty():
+        return sizes.withColumn("number", F.lit(0).cast("long"))
+    return sizes.join(bounded_broadcast(equal), same_row(), "left").withColumn(
+        "number", F.when(F.col("_hash").isNotNull(), F.col("number")).otherwise(0)).drop("_id", "_hash")
+
+
+def same_row() -> Column:
+    """Whether a row is the one that ``_id`` and ``_hash`` name."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("row_hash") == F.col("_hash"))
+
+
+def row_hash(docs: DataFrame) -> Column:
+    """A hash of all columns."""
+    return F.xxhash64(*(f"`{name}`" for name in docs.columns)).alias("row_hash")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken.
 
-    Needs ``doc_id, source, text`` and keeps all columns.  Rows that share an id are taken
-    or left together, under the least of their sources.
+    Needs ``doc_id, source, text`` and keeps all columns.  Each row is drawn on its own, also
+    if ids repeat or are missing.
     """
-    units = measured(docs).groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size"))
-    copies = mix_sources(units).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_n"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
-            .select(*(f"`{name}`" for name in docs.columns)))
+    drawn = durable(mix_sources(measured(docs)).groupBy("doc_id", "row_hash").agg(
+        F.sum("copies").alias("_n"), F.count("*").alias("_rows")).where("_n > 0").select(
+        F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), "_n", "_rows"))
+    columns = [f"`{name}`" for name in docs.columns]
+    rows = docs.select(*columns, row_hash(docs))
+    mixed = (rows.join(drawn.where("_rows = 1"), same_row())
+             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))).select(*columns))
+    equal = drawn.where("_rows > 1")
+    if equal.isEmpty():
+        return mixed
+    # One of the equal rows stands for all.  Its copies are made in several tasks.
+    last = F.floor((F.col("_n") - 1) / COPIES_TOGETHER)
+    parts = (rows.join(bounded_broadcast(equal), same_row()).dropDuplicates(["_id", "_hash"])
+             .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), last))).repartition("_hash", "_part"))
+    left = F.least(F.lit(COPIES_TOGETHER), F.col("_n") - F.col("_part") * COPIES_TOGETHER)
+    return mixed.union(parts.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), left))).select(*columns))
 
 
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
