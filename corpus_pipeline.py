@@ -58,8 +58,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where the tokens of each document stand in the training sequences."""
-    return pack(tokenize(docs).drop("ids"))
+    """The tokens of each document and their places in the training sequences.
+
+    To get a sequence, join the ``ids`` of its rows in the order of ``offset``.
+    """
+    return pack(tokenize(docs))
 
 
 STAGES = [
@@ -71,14 +74,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Run all stages over the documents under ``root``.
 
-    Each stage's rows are written to a new folder in the cluster's shared one and read
-    again, so that a failed stage repeats none before it.
+    Each stage but the last writes its rows to a folder of its own and the next one reads
+    them, so that a failed stage repeats none before it.  These folders lie in ``folder``,
+    which must not hold any of them yet; without it, in a new ``corpus-...`` folder in the
+    cluster's shared one.  They can be removed once the result is written.
     """
     docs = read_table(spark, root, "documents")
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES[:-1]:
         stage(spark, docs, root).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

@@ -49,6 +49,11 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, SLICE_TEXTS)
 
 
+def by_place(df: DataFrame) -> DataFrame:
+    """The same columns named by their places, since ``mapInArrow`` takes no dots or repeats in names."""
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+
+
 def add_columns(df: DataFrame, text_col: str, fields: str,
                 compute: Callable[[list[str | None]], Sequence], keep: Sequence[str] | None = None) -> DataFrame:
     """Append columns that ``compute`` derives from the texts of each Arrow batch.

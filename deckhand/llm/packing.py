@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-import base64
-import os
 import random
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckhand.llm.frames import durable, read_table, slices
+from deckhand.llm.tokens import encoding, share_ranks, vocabulary_marks
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Pieces that are packed together.  More would fill sequences little better.
 BLOCK_ROWS = 8192
@@ -29,14 +24,8 @@ ISLANDS = 3
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
-
-
-@lru_cache(maxsize=1)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-pair encoding of a rank file (a token in base 64 and its id on each line)."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+# Tasks for each core.  More than one, since some islands take longer than others.
+ISLAND_TASKS = 4
 
 
 def cuts(tokens: int, most: int) -> list[tuple[int, int]]:
@@ -45,20 +34,22 @@ def cuts(tokens: int, most: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, most) for start in range(first, tokens, most))]
 
 
-def tokenize(docs: DataFrame, tokenizer_dir: str | None = None, most: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_dir: str | None = None, most: int = SEQUENCE_TOKENS,
+             read_marks: bool = False) -> DataFrame:
     """Pieces of at most ``most`` tokens: ``doc_id, piece, start, length, ids``.
 
     Each document ends with token 0, so null and empty texts give one piece of length 1.
     ``ids`` holds little-endian unsigned 32-bit numbers.  The vocabulary is read from
     ``tokenizer_dir`` (default: the environment variable ``TOKENIZER_DIR``) once, on the
-    driver.  Marks such as an end-of-text string in a text are encoded as ordinary text.
+    driver.  A mark of the vocabulary in a text, such as its end-of-text string, is encoded
+    as ordinary text, so that no text can end itself; with ``read_marks`` it gets its own id.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    ranks = docs.sparkSession.sparkContext.broadcast((Path(folder) / VOCABULARY).read_bytes())
+    ranks = share_ranks(docs.sparkSession, tokenizer_dir)
+    marks = vocabulary_marks(tokenizer_dir) if read_marks else ()
     id_type = pa.int64()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_ordinary
+        encode = partial(encoding(ranks.value, marks).encode, allowed_special="all", disallowed_special=())
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -153,7 +144,7 @@ def to_bins(places: list[int]) -> list[list[int]]:
     return bins
 
 
-def evolve_islands(blocks: DataFrame, epoch: int, capacity: int) -> DataFrame:
+def evolve_islands(blocks: DataFrame, epoch: int, capacity: int, tasks: int) -> DataFrame:
     """One epoch: each island evolves every block on its own, from the elites of all islands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +161,7 @@ def evolve_islands(blocks: DataFrame, epoch: int, capacity: int) -> DataFrame:
                 names=["block", "lengths", "elite"])
 
     islands = blocks.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
-    return (islands.repartition("block", "island").mapInArrow(run, "block long, lengths array<int>, elite array<int>")
+    return (islands.repartition(tasks, "block", "island").mapInArrow(run, "block long, lengths array<int>, elite array<int>")
             .groupBy("block").agg(F.first("lengths").alias("lengths"), F.collect_list("elite").alias("elites")))
 
 
@@ -182,31 +173,34 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     names are replaced.  Blocks of pieces are packed on their own by a grouping genetic
     algorithm.  Its islands exchange their best solutions between epochs.  A piece that
     is longer than a sequence gets one of its own.  An empty table stays empty.
+
+    Only lengths pass through the algorithm.  The other columns, tokens for instance, meet
+    their places at the end.
     """
-    pieces = durable(pieces.drop("sequence_id", "offset"))
-    columns = pieces.columns
-    blocks = -(-pieces.count() // BLOCK_ROWS) or 1
-    number = F.pmod(F.xxhash64(*(f"`{c}`" for c in columns)), F.lit(blocks))
-    item = F.struct(F.col("length").cast("int").alias("_length"), *(f"`{c}`" for c in ("doc_id", "piece")),
-                    F.struct(*(f"`{c}`" for c in columns)).alias("_row"))
-    packed = durable(pieces.groupBy(number.alias("block")).agg(
-        F.sort_array(F.collect_list(item), asc=False).alias("items")))
-    solved = packed.select("block", F.col("items._length").alias("lengths"),
+    # The rows are written once, so their numbers stay the same whenever they are read.
+    rows = durable(pieces.drop("sequence_id", "offset")).select(
+        F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
+    blocks = -(-rows.count() // BLOCK_ROWS) or 1
+    tasks = min(blocks * ISLANDS, ISLAND_TASKS * rows.sparkSession.sparkContext.defaultParallelism)
+    packed = durable(rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("row.length").cast("int").alias("length"), "id")), asc=False)
+        .alias("items")))
+    solved = packed.select("block", F.col("items.length").alias("lengths"),
                            F.array().cast("array<array<int>>").alias("elites"))
     for epoch in range(EPOCHS):
-        solved = evolve_islands(solved, epoch, capacity)
+        solved = evolve_islands(solved, epoch, capacity, tasks)
     # The solution with the fewest sequences; solutions are compared as arrays on a tie.
     best = solved.select("block", F.array_min(F.transform(
         "elites", lambda e: F.struct(F.array_max(e).alias("last"), e.alias("places")))).alias("best"))
+    before = Window.partitionBy("sequence_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (packed.join(best, "block")
-              .select("block", F.inline(F.arrays_zip(F.col("items._row").alias("row"),
-                                                     F.col("best.places").alias("bin"))))
-              .select("row.*", (F.col("block") * 2**32 + F.col("bin")).cast("long").alias("sequence_id")))
-    before = Window.partitionBy("sequence_id").orderBy("doc_id", "piece").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long"))
+              .select("block", F.inline(F.arrays_zip("items", F.col("best.places").alias("bin"))))
+              .select("items.*", (F.col("block") * 2**32 + F.col("bin")).cast("long").alias("sequence_id"))
+              .select("id", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long").alias("offset")))
+    return rows.join(placed, "id").select("row.*", "sequence_id", "offset")
 
 
 def run_pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in sequences of 2,048 tokens, with a checksum of each piece's tokens."""
-    pieces = tokenize(read_table(spark, root, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = tokenize(read_table(spark, root, "documents"), read_marks=True).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
