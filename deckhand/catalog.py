@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deckhand.plans import (
-    affinity, audiences, badges, competition, demand_model, forecast, pricing, program, sellers, stock, visits,
+    affinity, audiences, backtest, badges, baskets, competition, demand_model, demand_repair, forecast, pricing, program,
+    program_effect, sellers, stock, visits,
 )
 from deckhand.sources import loads
 from deckhand.streaming import events
@@ -58,6 +59,8 @@ JOBS: list[Job] = [
     Job("pre_post_summary", program.run_pre_post_summary, program.PRE_POST_SUMMARY_SQL),
     Job("seller_pre_post_lift", program.run_seller_pre_post_lift, program.SELLER_PRE_POST_LIFT_SQL),
     Job("program_daily_sales", program.run_program_daily_sales, program.PROGRAM_DAILY_SALES_SQL),
+    Job("program_effect", program_effect.run_program_effect, program_effect.PROGRAM_EFFECT_SQL),
+    Job("bought_together", baskets.run_bought_together, baskets.BOUGHT_TOGETHER_SQL),
     Job("filter_events", program.run_filter_events, program.FILTER_EVENTS_SQL),
     Job("filter_funnel", program.run_filter_funnel, program.FILTER_FUNNEL_SQL),
     Job("funnel_baseline", program.run_funnel_baseline, program.FUNNEL_BASELINE_SQL),
@@ -113,6 +116,8 @@ JOBS: list[Job] = [
     Job("approx_distinct_viewers", events.run_approx_distinct_viewers),
     Job("weekly_features_incremental", forecast.run_weekly_features_incremental),
     Job("weekly_demand_forecast", demand_model.run_weekly_demand_forecast),
+    Job("weekly_demand_repair", demand_repair.run_weekly_demand_repair),
+    Job("demand_forecast_backtest", backtest.run_demand_forecast_backtest),
     Job("table_preview", audiences.run_table_preview, audiences.TABLE_PREVIEW_SQL),
 ]
 

@@ -10,7 +10,7 @@ Jobs
 ``cohort_order_amounts``    distinct (seller key, product amount) of a cohort's completed orders.
 ``pre_post_summary``        sellers, GMV and mean item GMV before and after a cohort's activation.
 ``seller_pre_post_lift``    per cohort seller: GMV before and after, change and lift.
-``program_daily_sales``     daily sales of roster sellers, optionally with their Direct flag.
+``program_daily_sales``     daily sales of roster sellers per product category.
 ``filter_events``           events that selected a seller filter.
 ``filter_funnel``           filter users, their search add-to-carts and their orders.
 ``funnel_baseline``         the same three stages for all users.
@@ -215,31 +215,31 @@ def seller_pre_post_lift(t: Tables, activation_date: dt.date = COHORT_DATE,
     )
 
 
-def program_daily_sales(t: Tables, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END,
-                        with_direct_flag: bool = True) -> DataFrame:
-    """Per roster seller and day in [start, end]: completed seller orders, GMV and units.
+def program_daily_sales(t: Tables, category: str | None = None, start: dt.date = PERIOD_START,
+                        end: dt.date = PERIOD_END) -> DataFrame:
+    """Per day in [start, end], roster seller and product category: orders, units and GMV.
 
-    Built from the seller orders of roster-listed sellers (exact key), one row per
-    seller and order day; ``with_direct_flag`` adds the seller's current Direct flag.
+    Counts the items of completed seller orders of sellers listed on the roster (exact key),
+    on the day of the seller order.  The category of an item is its product line as stored,
+    which may be NULL; ``category`` keeps one of them.  An order with items of several
+    categories counts once in each.  ``is_direct`` is the seller's current Direct flag.
     """
-    members = listed_sellers(t.program_roster, t.sellers)
-    if with_direct_flag:
-        members = members.join(t.sellers.select(F.col("id").alias("seller_id"), "is_direct"),
-                               "seller_id")
+    members = bounded_broadcast(listed_sellers(t.program_roster, t.sellers).join(
+        t.sellers.select(F.col("id").alias("seller_id"), "is_direct"), "seller_id"))
     orders = t.seller_orders.filter(
-        (F.col("seller_order_status") == "Complete")
-        & _whole_days("ordered_at_et", start, end)
-    ).select("seller_id", F.to_date("ordered_at_et").alias("order_date"), "id",
-             "order_amount_usd", "product_amount_usd")
-    daily = orders.join(bounded_broadcast(members.select("seller_id")), "seller_id", "left_semi") \
-        .groupBy("seller_id", "order_date").agg(
-            F.count("id").alias("orders"),
-            F.sum("order_amount_usd").alias("gmv"),
-            F.sum("product_amount_usd").alias("product_gmv"),
-        )
-    return daily.join(members, "seller_id").select(
-        "seller_key", "seller_id", "order_date", "orders", "gmv", "product_gmv",
-        *(["is_direct"] if with_direct_flag else []))
+        (F.col("seller_order_status") == "Complete") & _whole_days("ordered_at_et", start, end)
+    ).select(F.col("id").alias("seller_order_id"), "seller_id", F.to_date("ordered_at_et").alias("order_date"))
+    items = t.order_items if category is None else t.order_items.filter(F.col("product_line") == category)
+    # Sums per order and category first: orders become plain counts, and the join's partitioning serves both.
+    per_order = orders.join(members, "seller_id").join(
+        items.select("seller_order_id", "product_line", "quantity", "total_usd"), "seller_order_id").groupBy(
+        "seller_order_id", "order_date", "seller_id", "seller_key", "is_direct",
+        F.col("product_line").alias("product_category")).agg(
+        F.sum("quantity").alias("units"), F.sum("total_usd").alias("gmv"))
+    return per_order.groupBy("order_date", "seller_id", "seller_key", "product_category", "is_direct").agg(
+        F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("gmv").alias("gmv")).select(
+        "order_date", "seller_id", "seller_key", "product_category", "orders", "units",
+        F.coalesce("gmv", F.lit(0)).cast("decimal(28,2)").alias("gmv"), "is_direct")
 
 
 # Funnel ---------------------------------------------------------------------------------
@@ -327,7 +327,7 @@ def run_funnel_baseline(spark: SparkSession, root: str) -> DataFrame:
     return funnel_baseline(Tables(spark, root))
 
 
-_LOOSE_DATE_SQL = """CASE
+LOOSE_DATE_SQL = """CASE
   WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim({c}), '%Y-%m-%d')::DATE
   WHEN regexp_full_match(trim({c}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(trim({c}), '%m/%d/%Y')::DATE
 END"""
@@ -337,8 +337,8 @@ WITH r AS (
   SELECT seller_key, wpn_activation_date, wpn_deactivation_date,
     lower(CASE WHEN length(trim(seller_key)) >= 8 THEN left(trim(seller_key), 8)
                ELSE lpad(trim(seller_key), 8, '0') END) AS norm_key,
-    {_LOOSE_DATE_SQL.format(c='wpn_activation_date')} AS activation_date,
-    {_LOOSE_DATE_SQL.format(c='wpn_deactivation_date')} AS deactivation_date
+    {LOOSE_DATE_SQL.format(c='wpn_activation_date')} AS activation_date,
+    {LOOSE_DATE_SQL.format(c='wpn_deactivation_date')} AS deactivation_date
   FROM program_roster
 )
 SELECT r.seller_key, r.wpn_activation_date, r.wpn_deactivation_date, r.norm_key,
@@ -380,7 +380,7 @@ SELLER_PRE_POST_LIFT_SQL = f"""
 WITH cohort AS (
   SELECT DISTINCT s.id AS seller_id, s.key AS seller_key
   FROM program_roster r JOIN sellers s ON s.key = r.seller_key
-  WHERE {_LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} = DATE '2025-06-11'
+  WHERE {LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} = DATE '2025-06-11'
 ), agg AS (
   SELECT c.seller_id, c.seller_key,
     CAST(coalesce(sum(CASE WHEN so.ordered_at_et::DATE >= DATE '2025-03-11'
@@ -435,7 +435,7 @@ WHERE event_name = 'order_submitted'
 PRE_POST_SUMMARY_SQL = f"""
 WITH cohort AS (
   SELECT DISTINCT s.id AS seller_id, r.seller_key,
-    {_LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} AS activation_date
+    {LOOSE_DATE_SQL.format(c='r.wpn_activation_date')} AS activation_date
   FROM program_roster r JOIN sellers s ON s.key = r.seller_key
   WHERE r.wpn_activation_date = '2025-06-11'
 ), rows AS (
@@ -454,15 +454,11 @@ FROM rows GROUP BY period
 """
 
 PROGRAM_DAILY_SALES_SQL = """
-WITH members AS (
-  SELECT s.id AS seller_id, s.key AS seller_key, s.is_direct FROM sellers s
-  WHERE s.key IN (SELECT seller_key FROM program_roster)
-)
-SELECT m.seller_key, m.seller_id, so.ordered_at_et::DATE AS order_date, count(so.id) AS orders,
-  CAST(sum(so.order_amount_usd) AS DECIMAL(28,2)) AS gmv,
-  CAST(sum(so.product_amount_usd) AS DECIMAL(28,2)) AS product_gmv, m.is_direct
-FROM seller_orders so JOIN members m ON m.seller_id = so.seller_id
-WHERE so.seller_order_status = 'Complete'
-  AND so.ordered_at_et::DATE BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
-GROUP BY m.seller_key, m.seller_id, so.ordered_at_et::DATE, m.is_direct
+SELECT so.ordered_at_et::DATE AS order_date, s.id AS seller_id, s.key AS seller_key,
+  i.product_line AS product_category, count(DISTINCT so.id) AS orders, sum(i.quantity)::BIGINT AS units,
+  CAST(coalesce(sum(i.total_usd), 0) AS DECIMAL(28,2)) AS gmv, s.is_direct
+FROM order_items i JOIN seller_orders so ON so.id = i.seller_order_id JOIN sellers s ON s.id = so.seller_id
+WHERE so.seller_order_status = 'Complete' AND so.ordered_at_et::DATE BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+  AND s.key IN (SELECT seller_key FROM program_roster)
+GROUP BY ALL
 """
