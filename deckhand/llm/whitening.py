@@ -164,8 +164,9 @@ def whiten_scaled(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     found = whiten(scaled, model, "x")
     error = identity_error(found, len(model.eigenvalues))
     shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
-    return (found.select(id_col, squared_distance(F.col("x"), n, exact_sums(scaled, "x")).alias("deviation"),
-                         F.posexplode("whitened").alias("at", "whitened"))
+    # The distance is computed before the components become rows, so once for each vector.
+    return (found.withColumn("deviation", squared_distance(F.col("x"), n, exact_sums(scaled, "x")))
+            .select(id_col, "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select(id_col, (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
                     "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
 
