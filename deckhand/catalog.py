@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deckhand.plans import (
-    affinity, audiences, backtest, badges, baskets, competition, demand_model, demand_repair, forecast, pricing, program,
-    program_effect, sellers, stock, visits,
+    affinity, audiences, backtest, badges, baskets, competition, demand_model, demand_repair, forecast, price_index, pricing,
+    program, program_effect, repurchase, sellers, stock, stockouts, visits,
 )
 from deckhand.sources import loads
 from deckhand.streaming import events
@@ -116,6 +116,9 @@ JOBS: list[Job] = [
     Job("approx_distinct_viewers", events.run_approx_distinct_viewers),
     Job("weekly_features_incremental", forecast.run_weekly_features_incremental),
     Job("weekly_demand_forecast", demand_model.run_weekly_demand_forecast),
+    Job("seller_price_index", price_index.run_seller_price_index, price_index.SELLER_PRICE_INDEX_SQL),
+    Job("stockout_demand", stockouts.run_stockout_demand, stockouts.STOCKOUT_DEMAND_SQL),
+    Job("repurchase_curve", repurchase.run_repurchase_curve, repurchase.REPURCHASE_CURVE_SQL),
     Job("weekly_demand_repair", demand_repair.run_weekly_demand_repair),
     Job("demand_forecast_backtest", backtest.run_demand_forecast_backtest),
     Job("table_preview", audiences.run_table_preview, audiences.TABLE_PREVIEW_SQL),
