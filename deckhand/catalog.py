@@ -112,6 +112,7 @@ JOBS: list[Job] = [
     Job("streaming_view_counts", events.streaming_view_counts, events.STREAMING_VIEW_COUNTS_SQL),
     Job("streaming_inventory_floor", events.streaming_inventory_floor,
         events.STREAMING_INVENTORY_FLOOR_SQL),
+    Job("current_offers", events.run_current_offers, events.CURRENT_OFFERS_SQL),
     Job("streaming_funnel_sessions", events.streaming_funnel_sessions),
     Job("approx_distinct_viewers", events.run_approx_distinct_viewers),
     Job("weekly_features_incremental", forecast.run_weekly_features_incremental),

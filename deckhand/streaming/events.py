@@ -4,6 +4,7 @@ Jobs
 ----
 ``streaming_view_counts``      page views and distinct viewers per product and event hour.
 ``streaming_inventory_floor``  lowest in-stock marketplace price and seller count per SKU-day.
+``current_offers``             each seller's current offer per SKU.
 ``streaming_funnel_sessions``  funnel and cart events sessionised per user by inactivity gap.
 
 Counting streams use stateful aggregations in update mode.  Repeated deliveries are
@@ -12,11 +13,8 @@ on them, so an event counts however late it arrives.  The de-duplication state k
 every id seen, partitioned by key across executors; ``build_session`` selects the
 RocksDB state store so that this state lives on executor disk, not in the JVM heap
 (under spark-submit, set ``spark.sql.streaming.stateStore.providerClass`` the same
-way).  Each micro-batch's updated rows go through ``foreachBatch`` into a table
-partitioned by batch id with dynamic partition overwrite: a batch replayed after a
-failure rewrites its own partition, and the checkpoint records which batches are
-done, so a restart neither loses nor double-counts events.  The current result is
-the latest row per key across batches.
+way).  Each micro-batch's updated rows go into a :class:`~deckhand.streaming.keyed.KeyedTable`,
+which keeps the latest row of each key.  A restart neither loses nor double-counts events.
 
 Sessions need a watermark to know when a session has closed; the stream drops
 repeated deliveries within that watermark and appends closed sessions to a Parquet
@@ -26,13 +24,14 @@ over the whole table, which is what the job returns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckhand.functions.columns import viewer_id
 from deckhand.operators.joins import null_safe_join
 from deckhand.session import output_dir
 from deckhand.sources import Tables, stream_table
+from deckhand.streaming.keyed import KeyedTable, latest_batch
 
 SESSION_GAP = "30 minutes"
 SESSION_WATERMARK = "1 day"
@@ -43,28 +42,6 @@ def _run_dir(spark: SparkSession, name: str, root: str) -> str:
     return output_dir(spark, "streams", name, root)
 
 
-def _batch_sink(table_dir: str):
-    """``foreachBatch`` writer: the batch's rows land in partition ``batch_id=<id>``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_dir))
-    return write
-
-
-def _start(df: DataFrame, table_dir: str, checkpoint: str, available_now: bool):
-    writer = (df.writeStream.outputMode("update").foreachBatch(_batch_sink(table_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
-
-
-def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str], value: str) -> DataFrame:
-    """Current value per key: the row of the latest batch that updated it."""
-    rows = spark.read.parquet(table_dir)
-    return rows.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
-
-
 # View counts ------------------------------------------------------------------------------------
 
 def view_count_streams(views: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,20 +57,21 @@ def view_count_streams(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, viewers
 
 
+def view_count_tables(out_dir: str) -> tuple[KeyedTable, KeyedTable]:
+    merge = latest_batch("product_id", "hour")
+    return KeyedTable(f"{out_dir}/views", merge), KeyedTable(f"{out_dir}/viewers", merge)
+
+
 def run_view_count_streams(spark: SparkSession, root: str, out_dir: str,
                            available_now: bool = True) -> list:
-    counts, viewers = view_count_streams(stream_table(spark, root, "product_views"))
-    return [
-        _start(counts, f"{out_dir}/views", f"{out_dir}/_checkpoints/views", available_now),
-        _start(viewers, f"{out_dir}/viewers", f"{out_dir}/_checkpoints/viewers", available_now),
-    ]
+    streams = view_count_streams(stream_table(spark, root, "product_views"))
+    return [table.start(stream, available_now=available_now)
+            for table, stream in zip(view_count_tables(out_dir), streams)]
 
 
 def view_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    keys = ["product_id", "hour"]
-    views = latest_per_key(spark, f"{out_dir}/views", keys, "views")
-    viewers = latest_per_key(spark, f"{out_dir}/viewers", keys, "viewers")
-    return null_safe_join(views, viewers, keys, "left").select(
+    views, viewers = (table.read(spark) for table in view_count_tables(out_dir))
+    return null_safe_join(views, viewers, ["product_id", "hour"], "left").select(
         "product_id", "hour", "views", F.coalesce(F.col("viewers"), F.lit(0)).alias("viewers"))
 
 
@@ -119,17 +97,49 @@ def inventory_floor_streams(inventory: DataFrame) -> tuple[DataFrame, DataFrame]
 def streaming_inventory_floor(spark: SparkSession, root: str) -> DataFrame:
     """Run the floor-price streams over ``root`` until caught up; return floor and sellers."""
     out_dir = _run_dir(spark, "inventory_floor", root)
-    floor, sellers = inventory_floor_streams(stream_table(spark, root, "seller_inventory_daily"))
-    queries = [
-        _start(floor, f"{out_dir}/floor", f"{out_dir}/_checkpoints/floor", True),
-        _start(sellers, f"{out_dir}/sellers", f"{out_dir}/_checkpoints/sellers", True),
-    ]
-    for q in queries:
+    merge = latest_batch("sku_id", "date_et")
+    tables = [KeyedTable(f"{out_dir}/{name}", merge) for name in ("floor", "sellers")]
+    streams = inventory_floor_streams(stream_table(spark, root, "seller_inventory_daily"))
+    for q in [table.start(stream) for table, stream in zip(tables, streams)]:
         q.awaitTermination()
-    keys = ["sku_id", "date_et"]
-    return latest_per_key(spark, f"{out_dir}/floor", keys, "floor_price").join(
-        latest_per_key(spark, f"{out_dir}/sellers", keys, "sellers"), keys).select(
-        "sku_id", "date_et", "floor_price", "sellers")
+    floor, sellers = (table.read(spark) for table in tables)
+    return floor.join(sellers, ["sku_id", "date_et"]).select("sku_id", "date_et", "floor_price", "sellers")
+
+
+# Current offers -----------------------------------------------------------------------------------
+
+def latest_offers(rows: DataFrame) -> DataFrame:
+    """The distinct offers of each seller's latest day with a SKU.
+
+    A day without an offer leaves one row, with ``offer`` NULL, so that an earlier day that
+    arrives later does not bring a sold-out offer back.
+    """
+    last = F.max("date_et").over(Window.partitionBy("sku_id", "seller_id"))
+    # Repeated rows can come in different batches.
+    return rows.withColumn("last", last).filter("date_et = last").groupBy(
+        "sku_id", "seller_id", "date_et", "offer").agg(F.max("batch_id").alias("batch_id"))
+
+
+def offer_rows(inventory: DataFrame) -> DataFrame:
+    """``sku_id, seller_id, date_et, offer``: the whole inventory row if it is an offer, else NULL."""
+    is_offer = (F.col("quantity") > 0) & (F.col("price_usd") > 0) & (F.col("channel") == "Marketplace") & F.col(
+        "is_seller_live")
+    return inventory.select("sku_id", "seller_id", "date_et", F.when(is_offer, F.struct("*")).alias("offer"))
+
+
+def current_offers(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Follow the inventory under ``root`` until caught up; return each seller's current offer per SKU.
+
+    Only a seller's latest day counts, in whatever order rows arrive.  Sold-out offers have no row.
+    """
+    table = KeyedTable(out_dir, latest_offers)
+    table.start(offer_rows(stream_table(spark, root, "seller_inventory_daily")), mode="append").awaitTermination()
+    return table.read(spark).filter("offer IS NOT NULL").groupBy("sku_id", "seller_id", "date_et").agg(
+        F.min("offer.price_usd").alias("price_usd"), F.sum("offer.quantity").alias("quantity"))
+
+
+def run_current_offers(spark: SparkSession, root: str) -> DataFrame:
+    return current_offers(spark, root, _run_dir(spark, "current_offers", root))
 
 
 # Funnel sessions -------------------------------------------------------------------------------
@@ -231,3 +241,12 @@ FROM seller_inventory_daily
 WHERE quantity > 0 AND price_usd > 0 AND channel = 'Marketplace'
 GROUP BY 1, 2
 """
+
+CURRENT_OFFERS_SQL = """
+WITH latest AS (
+  SELECT DISTINCT * FROM seller_inventory_daily
+  QUALIFY date_et = max(date_et) OVER (PARTITION BY sku_id, seller_id)
+)
+SELECT sku_id, seller_id, date_et, min(price_usd) AS price_usd, sum(quantity)::BIGINT AS quantity FROM latest
+WHERE quantity > 0 AND price_usd > 0 AND channel = 'Marketplace' AND is_seller_live GROUP BY ALL
+"""
