@@ -21,6 +21,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Parts of a credential that prove nothing alone: the address of a service, an account
 # name, and a long mixed string.
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+")
+# The password in an address.
+LOGIN = re.compile(r"[a-z0-9+.-]+://[^\s/:@]*:([^\s/@]+)@")
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|account|client_?id|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]{3,})""",
                      re.IGNORECASE | re.ASCII)
 MIXED = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
@@ -122,13 +124,28 @@ def as_text(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[s.kind]}:{s.start}:{s.end}" for s in spans)
 
 
+def hidden(text: str, span: Span) -> tuple[int, int] | None:
+    """The part of a span that must not be seen; None if it is ordinary text.
+
+    Of an assignment that is the value, if it has a digit: a value without one is mostly a
+    word or a name in code.  Accounts and addresses stay, but for a password in an address.
+    """
+    if span.kind == 0:
+        start, end = ASSIGNED.match(text, span.start, span.end).span(2)
+        return (start, end) if any(map(str.isdigit, text[start:end])) else None
+    if span.kind == 5:
+        found = LOGIN.match(text, span.start, span.end)
+        return found.span(1) if found else None
+    return None if span.kind == 4 else (span.start, span.end)
+
+
 def mask(text: str | None, mark: str = "[secret]") -> str | None:
-    """The text with every span that was found replaced by ``mark``; overlapping spans become one."""
-    spans = sorted(x for found in find_secrets(text) for x in found)
-    if not spans:
+    """The text with the secret part of each span replaced by ``mark``; overlapping parts become one."""
+    parts = sorted(filter(None, (hidden(text, span) for found in find_secrets(text) for span in found)))
+    if not parts:
         return text
     out, at = [], 0
-    for start, _, end in spans:
+    for start, end in parts:
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)

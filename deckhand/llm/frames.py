@@ -72,30 +72,45 @@ def add_columns(df: DataFrame, text_col: str, fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            made = compute(batch.column(text_col).to_pylist())
+            made = compute(batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in names),
+                [*batch.columns[1:],
                  *(pa.array(values, type=kind) for values, kind in zip(made, types, strict=True))],
                 names=schema.names)
 
-    needed = list(dict.fromkeys([*names, text_col]))
-    return df.select(*(f"`{name}`" for name in needed)).mapInArrow(run, schema)
+    return by_place(df.select(f"`{text_col}`", *(f"`{name}`" for name in names))).mapInArrow(run, schema)
 
 
-def sample_groups(df: DataFrame, group: str, key: str, rows: dict | int) -> DataFrame:
+def sample_groups(df: DataFrame, group: str, key: str, rows: dict | int, total: int | None = None) -> DataFrame:
     """About ``rows`` rows of each group, or all of a smaller one, drawn by a hash of ``key``.
 
-    For groups that are few, such as labels and languages: their counts go to the driver.
-    Rows without a group are left out.
+    With ``total``, all groups together give about so many at most.  For groups that are few,
+    such as labels and languages: their counts go to the driver.  Rows without a group are
+    left out.
     """
     draw = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
+    counts = df.where(F.col(group).isNotNull()).groupBy(group).count().collect()
     drawn = F.lit(False)
-    for value, count in df.where(F.col(group).isNotNull()).groupBy(group).count().collect():
+    for value, count in counts:
         wanted = rows if isinstance(rows, int) else rows[value]
+        if total is not None:
+            wanted = min(wanted, max(total // len(counts), 1))
         drawn |= (F.col(group) == F.lit(value)) & (draw < wanted / count)
     return df.where(drawn)
 
 
+def excerpts(text: Column, most: int, parts: int = 10) -> Column:
+    """Texts of up to ``most`` characters whole; of longer ones, parts that are spread over all of it.
+
+    For samples that a model or an estimate is made from, not for results.
+    """
+    size = most // parts
+    step = (F.length(text) - size) / (parts - 1)
+    cut = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)),
+                      lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= most, text).otherwise(F.array_join(cut, " "))
+
+
 def is_held_out(key: str) -> Column:
     """Whether a row is for testing only: a quarter of all, by the checksum of its id."""
     return F.crc32(F.col(key).cast("string")) % 4 == 2

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckhand.llm.frames import add_columns, is_held_out, read_table, sample_groups
+from deckhand.llm.frames import add_columns, excerpts, is_held_out, read_table, sample_groups
 from deckhand.llm.words import Vocabulary, prefix_sums, ranges, runs, span_hashes, vocabulary
 
 UNKNOWN = "und"
@@ -16,8 +16,10 @@ ORDER = 4
 DISCOUNT = 0.75
 # Probability of any character where nothing else is known.
 UNIFORM = 1 / 5000
-# The models learn from so many texts of each language at most, none longer than this.
+# The models learn from so many texts of each language and of all together at most.  Of
+# longer texts than this, they see parts from beginning to end.
 LEARN_ROWS = 1000
+LEARN_TOTAL = 20_000
 LEARN_CHARS = 20_000
 
 
@@ -170,13 +172,14 @@ def calibrate(model: Model, texts: dict[str, list[str]]) -> Model:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model | None:
     """Learn the languages of a table from about ``LEARN_ROWS`` texts each; None if there are none.
 
-    Null texts and languages are left out.  An eighth of the sample calibrates rejection.
+    With very many languages, each has fewer texts, ``LEARN_TOTAL`` in all.  Null texts and languages are left out.  An eighth of the sample calibrates rejection.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        (F.length("text") <= LEARN_CHARS) & F.col("text").rlike(r"\p{L}"))
+        F.col("text").rlike(r"\p{L}"))
     learned: dict[str, list[str]] = {}
     tested: dict[str, list[str]] = {}
-    rows = sample_groups(usable, "lang", "text", LEARN_ROWS).select("lang", "text").toArrow().sort_by(
+    sample = sample_groups(usable, "lang", "text", LEARN_ROWS, LEARN_TOTAL)
+    rows = sample.select("lang", excerpts(F.col("text"), LEARN_CHARS).alias("text")).toArrow().sort_by(
         [("lang", "ascending"), ("text", "ascending")]).to_pylist()
     for i, row in enumerate(rows):
         (learned if i % 8 or row["lang"] not in learned else tested).setdefault(row["lang"], []).append(row["text"])

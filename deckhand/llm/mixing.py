@@ -140,11 +140,11 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
 
     first = durable(units.groupBy("source", "block").applyInArrow(start, schema))
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
-    second = (first.where(is_open).withColumn("block", F.floor(F.col("block") / BLOCKS_TOGETHER))
-              .groupBy("source", "block").applyInArrow(settle_more, schema))
-    # Settled and open rows go on together here: there are two for each block at most.
-    third = second.withColumn("block", F.lit(0).cast("long")).groupBy("source").applyInArrow(finish, schema)
-    return first.where(~is_open).union(third).select(
+    second = durable(first.where(is_open).withColumn("block", F.floor(F.col("block") / BLOCKS_TOGETHER))
+                     .groupBy("source", "block").applyInArrow(settle_more, schema))
+    third = (second.where(is_open).withColumn("block", F.lit(0).cast("long"))
+             .groupBy("source").applyInArrow(finish, schema))
+    return first.where(~is_open).union(second.where(~is_open)).union(third).select(
         *key, "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
 
 
@@ -181,21 +181,20 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     if ids repeat or are missing.
     """
     drawn = durable(mix_sources(measured(docs)).groupBy("doc_id", "row_hash").agg(
-        F.sum("copies").alias("_n"), F.count("*").alias("_rows")).where("_n > 0").select(
-        F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), "_n", "_rows"))
-    columns = [f"`{name}`" for name in docs.columns]
-    rows = docs.select(*columns, row_hash(docs))
-    mixed = (rows.join(drawn.where("_rows = 1"), same_row())
-             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))).select(*columns))
-    equal = drawn.where("_rows > 1")
+        F.sum("copies").alias("copies"), F.count("*").alias("equal_rows")).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), "copies", "equal_rows"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", row_hash(docs))
+    mixed = (rows.join(drawn.where("equal_rows = 1"), same_row())
+             .select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*"))
+    equal = drawn.where("equal_rows > 1")
     if equal.isEmpty():
         return mixed
     # One of the equal rows stands for all.  Its copies are made in several tasks.
-    last = F.floor((F.col("_n") - 1) / COPIES_TOGETHER)
+    last = F.floor((F.col("copies") - 1) / COPIES_TOGETHER)
     parts = (rows.join(bounded_broadcast(equal), same_row()).dropDuplicates(["_id", "_hash"])
-             .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), last))).repartition("_hash", "_part"))
-    left = F.least(F.lit(COPIES_TOGETHER), F.col("_n") - F.col("_part") * COPIES_TOGETHER)
-    return mixed.union(parts.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), left))).select(*columns))
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last))).repartition("_hash", "part"))
+    left = F.least(F.lit(COPIES_TOGETHER), F.col("copies") - F.col("part") * COPIES_TOGETHER)
+    return mixed.union(parts.select("row", F.explode(F.sequence(F.lit(1).cast("long"), left))).select("row.*"))
 
 
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckhand.llm.frames import add_columns, read_table
+from deckhand.llm.frames import add_columns, excerpts, read_table
 from deckhand.llm.words import mix, runs, split_words, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -19,6 +19,7 @@ LEAST_WORDS = 50
 # Cost and rejections of each rule are estimated on so many documents at most.  They
 # decide the order of the rules, never the verdict.
 SAMPLE_ROWS = 1000
+SAMPLE_CHARS = 20_000
 
 
 class Measures(NamedTuple):
@@ -110,9 +111,10 @@ def judge_quality(docs: DataFrame, text_col: str = "text", keep: list[str] | Non
     kept if no rule rejects it; the first rejection ends its checks.  Null and empty
     texts have no words and are not kept.
     """
-    # A hash of the text picks the sample, so that no file or source fills it.
+    # A hash of the text picks the sample, so that no file or source fills it.  The sample only
+    # decides which rule is tried first, never the verdict.
     sample = docs.select(F.col(text_col).alias("text")).where("text is not null").where(
-        F.xxhash64("text") % 97 == 0).limit(SAMPLE_ROWS)
+        F.xxhash64("text") % 97 == 0).limit(SAMPLE_ROWS).select(excerpts(F.col("text"), SAMPLE_CHARS).alias("text"))
     rules = order_rules([row.text for row in sample.toLocalIterator()])
 
     def judge(texts: list[str | None]) -> tuple[list, ...]:

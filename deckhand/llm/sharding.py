@@ -48,10 +48,10 @@ def number_rows(df: DataFrame, key: str, *ties: str) -> DataFrame:
     """Add ``row_number`` from 0 without gaps, and ``total``, the count of all rows.
 
     The number depends on the rows alone, not on how they are partitioned.  Rows are
-    ordered by a hash bucket of ``key``, then by ``key`` and ``ties``, so no task sorts
-    more than a bucket.
+    ordered by a hash bucket of ``key`` and ``ties``, then by these, so no task sorts more
+    than a bucket.  A key that many rows share is spread over buckets by its ties.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+    bucket = F.pmod(F.xxhash64(key, *ties), F.lit(BUCKETS)).cast("int")
     counts = df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
@@ -71,12 +71,13 @@ def shard_rows(df: DataFrame, key: str, *ties: str, shards: int = 8, seed: int =
     dealt like others; rows equal in key and ``ties`` may swap places; an empty table
     stays empty.
     """
-    at = F.col("_at")
-    return (number_rows(df.drop("shard", "slot"), key, *ties)
-            .withColumn("_at", permuted(F.col("row_number"), F.col("total"), seed))
-            .withColumn("shard", (at % shards).cast("int"))
-            .withColumn("slot", whole(at, F.lit(shards)))
-            .drop("_at", "row_number", "total"))
+    order = {f"by{i}": F.col(f"`{name}`") for i, name in enumerate((key, *ties))}
+    rows = df.drop("shard", "slot")
+    at = permuted(F.col("row_number"), F.col("total"), seed)
+    return (number_rows(rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in order.items())), *order)
+            .select("row", at.alias("at"))
+            .select("row.*", (F.col("at") % shards).cast("int").alias("shard"),
+                    whole(F.col("at"), F.lit(shards)).alias("slot")))
 
 
 def run_shard_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckhand.llm.frames import add_columns, is_held_out, read_table, sample_groups
@@ -16,9 +16,10 @@ LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 THRESHOLD = 0.3
-# The model learns from so many labelled texts at most, none longer than LEARN_CHARS.
+# The model learns from so many labelled texts at most, and from texts with so many
+# characters in their distinct words.
 LEARN_ROWS = {0: 2000, 1: 1000}
-LEARN_CHARS = 20_000
+LEARN_CHARS = 10_000_000
 STEPS = 60
 RATE = 0.1
 DECAY = 1.0
@@ -129,14 +130,20 @@ def learn(texts: list[str], label: np.ndarray, clean_weight: float = 1.0) -> Mod
 def fit_toxicity(labelled: DataFrame) -> Model | None:
     """Learn from ``text`` and ``toxic`` (0 or 1) of a bounded sample; None if nothing is labelled.
 
-    Null texts and labels are left out.
+    Null texts and labels are left out.  Only the distinct words of a text matter, so only
+    these go to the driver, for long texts too.
     """
     usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
-        F.col("toxic").isin(0, 1) & (F.length("text") <= LEARN_CHARS))
+        F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
     counts = dict(usable.groupBy("toxic").count().collect())
     if not counts:
         return None
-    rows = sample_groups(usable, "toxic", "text", LEARN_ROWS).toArrow().sort_by([("text", "ascending")])
+    words = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(r"(\p{L}+)"))), " ")
+    sample = sample_groups(usable, "toxic", "text", LEARN_ROWS).select("toxic", words.alias("text"))
+    # The sample is a few thousand rows; one text of each label stays, however long.
+    before = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (sample.withColumn("before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0)))
+            .where(F.col("before") < LEARN_CHARS / 2).select("toxic", "text").toArrow().sort_by([("text", "ascending")]))
     label = rows.column("toxic").to_numpy()
     return learn(rows.column("text").to_pylist(), label, counts.get(0, 0) / max((label == 0).sum(), 1))
 
