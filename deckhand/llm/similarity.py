@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deckhand.llm.frames import durable, read_table, slices
 from deckhand.llm.words import mix, runs, split_words, word_hashes
-from deckhand.operators.membership import bounded_broadcast
+from deckhand.operators.membership import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 SHINGLE_WORDS = 5
 # Two texts link when 100 times the shared shingles are at least this times all of theirs.
@@ -19,6 +20,10 @@ LEAST_PERCENT = 80
 
 # Rows of packed n-gram hashes that one task sorts at once.
 BUCKET_HASHES = 1_000_000
+# Of so many classes, those with a probe are counted to find the frequent ones.  A count below
+# the least one says too little.
+SAMPLE_CLASSES = 200_000
+LEAST_SAMPLED = 20
 # Shingles of the texts that one task compares; a larger group is compared block by block.
 BLOCK_SHINGLES = 4_000_000
 LEAF_TEXTS = 8
@@ -96,18 +101,66 @@ def same_text(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
 
 
-def deal(rows: DataFrame, buckets: int) -> DataFrame:
+class Frequent(NamedTuple):
+    """Probes that so many classes have that these would overfill a bucket.
+
+    ``hashes`` are sorted.  ``classes`` estimates how many have each, and ``one`` is one of them.
+    """
+
+    hashes: np.ndarray
+    classes: np.ndarray
+    one: np.ndarray
+
+    def holds(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some hashes are frequent, and the place of each in ``hashes``."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[at] == hashes, at
+
+
+def frequent_probes(texts: DataFrame, classes: int) -> Frequent:
+    """Find frequent probes in a sample of the classes; with few classes, there are none."""
+    most = BUCKET_HASHES // 4
+    if classes <= most:
+        return Frequent(*(np.empty(0, kind) for kind in (np.uint64, np.int64, np.int64)))
+    every = max(classes // SAMPLE_CLASSES, 1)
+    sampled = texts.where((F.col("size") > 0) & (F.pmod(F.xxhash64("digest", F.lit(2)), F.lit(every)) == 0))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            packed = batch.column(1).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(b"".join(packed), np.int64)),
+                 pa.array(np.repeat(batch.column(0).to_numpy(), [len(p) // 8 for p in packed]))], names=["hash", "digest"])
+
+    counted = (sampled.groupBy("digest").agg(F.first("probes").alias("probes"))
+               .mapInArrow(run, "hash long, digest long").groupBy("hash")
+               .agg((F.count("*") * every).alias("classes"), F.min("digest").alias("one"))
+               .where(F.col("classes") >= max(LEAST_SAMPLED * every, most)).toArrow())
+    hashes, number, one = (column.to_numpy() for column in counted.columns)
+    order = np.argsort(hashes.view(np.uint64))
+    return Frequent(hashes.view(np.uint64)[order], number[order], one[order])
+
+
+def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and their owners from ``digest`` and packed ``probes``; of copies in a batch, one counts."""
+    ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+    packed = batch.column(1).take(pa.array(first)).to_pylist()
+    return np.frombuffer(b"".join(packed), np.uint64), np.repeat(ids, [len(p) // 8 for p in packed])
+
+
+def deal(rows: DataFrame, buckets: int, frequent: Frequent) -> DataFrame:
     """Deal hashes to buckets by value: ``bucket, hashes, owners``, packed, for each batch.
 
     ``rows`` has ``digest`` and ``probes``.  All classes with a hash meet in its bucket, at
-    a few bytes each, so a frequent one fills no task.  Of copies in a batch, one counts.
+    a few bytes each.  Frequent hashes are left out; they need no meeting.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            packed = batch.column(1).take(pa.array(first)).to_pylist()
-            hashes = np.frombuffer(b"".join(packed), np.uint64)
-            owners = np.repeat(ids, [len(p) // 8 for p in packed])
+            hashes, owners = unpack(batch)
+            rare = ~frequent.holds(hashes)[0]
+            hashes, owners = hashes[rare], owners[rare]
             bucket = ((mix(hashes) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             present, first = np.unique(bucket[order], return_index=True)
@@ -157,6 +210,36 @@ def shared_probes(dealt: DataFrame, parts: int) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(run, "part long, owners binary, hashes binary, classes binary")
 
 
+def shared_frequent(texts: DataFrame, parts: int, frequent: Frequent) -> DataFrame:
+    """The same as :func:`shared_probes` for the frequent ones, whose numbers are known."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, owners = unpack(batch)
+            known, at = frequent.holds(hashes)
+            order = np.flatnonzero(known)
+            order = order[np.argsort(part_of(owners[order], parts), kind="stable")]
+            present, first = np.unique(part_of(owners[order], parts), return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present, pa.int64()), *(pack(x, first) for x in (
+                    owners[order], hashes[order], frequent.classes[at[order]]))],
+                names=["part", "owners", "hashes", "classes"])
+
+    return texts.select("digest", "probes").mapInArrow(
+        run, "part long, owners binary, hashes binary, classes binary")
+
+
+def frequent_links(rare: DataFrame, frequent: Frequent) -> DataFrame:
+    """Pairs ``a, b`` of every class that keeps a frequent probe with one class that has it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, owners = unpack(batch)
+            known, at = frequent.holds(hashes)
+            pairs = np.unique(np.column_stack([frequent.one[at[known]], owners[known]]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    return rare.mapInArrow(run, "a long, b long")
+
+
 def rare_probes(shared: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
     """``digest, probes``: the shared probes of each class without the most frequent ones it may spare."""
     def run(found: pa.Table, sizes: pa.Table) -> pa.Table:
@@ -164,6 +247,10 @@ def rare_probes(shared: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
                                  (("owners", np.int64), ("hashes", np.uint64), ("classes", np.int64)))
         order = np.lexsort((hashes, often, owners))
         owners, hashes = owners[order], hashes[order]
+        # Copies of a text in several batches list its frequent probes again.
+        new = np.ones(len(owners), bool)
+        new[1:] = (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1])
+        owners, hashes = owners[new], hashes[new]
         present, first, counts = np.unique(owners, return_index=True, return_counts=True)
         digests, size = sizes.column("digest").to_numpy(), sizes.column("size").to_numpy()
         by_digest = np.argsort(digests)
@@ -176,7 +263,7 @@ def rare_probes(shared: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
     return shared.groupBy("part").cogroup(sizes.groupBy("part")).applyInArrow(run, "digest long, probes binary")
 
 
-def candidate_links(texts: DataFrame, classes: DataFrame, buckets: int) -> DataFrame:
+def candidate_links(texts: DataFrame, classes: DataFrame, buckets: int, frequent: Frequent) -> DataFrame:
     """Pairs ``a, b`` of classes that connect all linked ones, and some that do not link.
 
     Two sets that link share all but a few of their smallest hashes.  So it is enough to
@@ -190,8 +277,15 @@ def candidate_links(texts: DataFrame, classes: DataFrame, buckets: int) -> DataF
         pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    rare = rare_probes(shared_probes(deal(texts, buckets), buckets), classes, buckets)
-    return deal(rare, buckets).groupBy("bucket").applyInArrow(run, "a long, b long")
+    shared = shared_probes(deal(texts, buckets, frequent), buckets)
+    if len(frequent.hashes):
+        shared = shared.union(shared_frequent(texts, buckets, frequent))
+    rare = rare_probes(shared, classes, buckets)
+    if not len(frequent.hashes):
+        return deal(rare, buckets, frequent).groupBy("bucket").applyInArrow(run, "a long, b long")
+    rare = durable(rare)
+    return deal(rare, buckets, frequent).groupBy("bucket").applyInArrow(run, "a long, b long").union(
+        frequent_links(rare, frequent))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -199,23 +293,29 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has ``a, b``.  In turn, the larger neighbours of every id are linked to its
     smallest neighbour, then the smaller ones, until nothing changes.  No step gathers a
-    component.
+    component.  The root of a large one has very many neighbours: while the ids are few, their
+    smallest neighbours are broadcast; beyond that, adaptive execution splits such a root's rows.
     """
     edges = durable(links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to"))
                     .distinct())
     before = None
+    count = edges.count()
+
+    def lookup(least: DataFrame) -> DataFrame:
+        return F.broadcast(least) if 2 * count <= BROADCAST_ROW_LIMIT else least
+
     while True:
         both = edges.union(edges.select("to", "id"))
         least = both.groupBy("id").agg(F.least(F.min("to"), F.col("id")).alias("root"))
-        larger = both.join(least, "id").where("to > id").select(F.col("to").alias("id"), F.col("root").alias("to"))
+        larger = both.join(lookup(least), "id").where("to > id").select(F.col("to").alias("id"), F.col("root").alias("to"))
         larger = larger.distinct()
         least = larger.groupBy("id").agg(F.min("to").alias("root"))
-        smaller = larger.join(least, "id").where("to <> root").select(F.col("to").alias("id"), F.col("root").alias("to"))
+        smaller = larger.join(lookup(least), "id").where("to <> root").select(F.col("to").alias("id"), F.col("root").alias("to"))
         edges = durable(smaller.union(least).distinct())
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "to"))).first()
         if now == before:
             return edges.withColumnRenamed("to", "root")
-        before = now
+        before, count = now, now[0]
 
 
 class SignatureTree:
@@ -356,9 +456,9 @@ def link_texts(docs: DataFrame) -> DataFrame:
     name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     classes = durable(texts.where("size > 0").groupBy("digest").agg(
         F.min(name).alias("first"), F.max("size").alias("size")))
-    total = classes.agg(F.sum("size")).first()[0] or 0
+    total, number = classes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     buckets = int(total * (100 - LEAST_PERCENT * 7 // 8) / 100 / BUCKET_HASHES) + 1
-    candidates = components(candidate_links(texts, classes, buckets))
+    candidates = components(candidate_links(texts, classes, buckets, frequent_probes(texts, number)))
     repeated = not texts.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
     linked = components(true_links(docs, classes, candidates, repeated))
     named = (classes.join(linked, F.col("digest") == F.col("id"), "left")
