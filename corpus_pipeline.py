@@ -60,9 +60,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The tokens of each document and their places in the training sequences.
 
-    To get a sequence, join the ``ids`` of its rows in the order of ``offset``.
+    To get a sequence, join the ``ids`` of its rows in the order of ``offset``.  They are
+    little-endian unsigned 16-bit numbers.
     """
-    return pack(tokenize(docs))
+    return pack(tokenize(docs, id_type="<u2"))
 
 
 STAGES = [

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckhand.llm.frames import slices
+from deckhand.llm.frames import in_slices, slices
 from deckhand.llm.tokens import Marks, encoding, share_ranks
 
 # A turn reads <turn>role<says>text</turn>.  Ids of the marks follow those of the vocabulary,
@@ -101,7 +101,7 @@ def format_chats(chats: DataFrame, tokenizer_dir: str | None = None, learned_rol
                 names=["conv_id", "position", "start", "ids", "loss_from", "loss_to"])
 
     kinds = dict(chats.dtypes)
-    encoded = chats.select("conv_id", "turn", "role", "text").mapInArrow(
+    encoded = in_slices(chats.select("conv_id", "turn", "role", "text")).mapInArrow(
         encode, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, role string, ids binary, loss_from int, loss_to int")
     ordered = encoded.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.col("turn").asc_nulls_last(), "role", "ids")

@@ -43,15 +43,27 @@ def durable(df: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, at most ``SLICE_TEXTS`` at a time."""
+    """The same rows, at most ``SLICE_TEXTS`` at a time, also if the session's batches are larger."""
     for batch in batches:
         for first in range(0, batch.num_rows, SLICE_TEXTS):
             yield batch.slice(first, SLICE_TEXTS)
 
 
+def in_slices(df: DataFrame) -> DataFrame:
+    """The same rows, which Python will get at most ``SLICE_TEXTS`` at a time.
+
+    Lowers the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` if it is greater.
+    By default it is 10,000, and so many texts can take more memory than an executor has.
+    """
+    name, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", df.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= SLICE_TEXTS:
+        conf.set(name, SLICE_TEXTS)
+    return df
+
+
 def by_place(df: DataFrame) -> DataFrame:
     """The same columns named by their places, since ``mapInArrow`` takes no dots or repeats in names."""
-    return df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+    return in_slices(df.toDF(*(f"c{i}" for i in range(len(df.columns)))))
 
 
 def add_columns(df: DataFrame, text_col: str, fields: str,

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckhand.llm.frames import durable, read_table, slices
+from deckhand.llm.frames import durable, in_slices, read_table, slices
 from deckhand.llm.tokens import encoding, share_ranks, vocabulary_marks
 
 SEQUENCE_TOKENS = 2048
@@ -35,33 +35,33 @@ def cuts(tokens: int, most: int) -> list[tuple[int, int]]:
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None, most: int = SEQUENCE_TOKENS,
-             read_marks: bool = False) -> DataFrame:
+             read_marks: bool = False, id_type: str = "<u4") -> DataFrame:
     """Pieces of at most ``most`` tokens: ``doc_id, piece, start, length, ids``.
 
     Each document ends with token 0, so null and empty texts give one piece of length 1.
-    ``ids`` holds little-endian unsigned 32-bit numbers.  The vocabulary is read from
+    ``ids`` holds little-endian unsigned 32-bit numbers, or those of the numpy type ``id_type``:
+    with ``<u2`` they take half the room, which is enough for 65,536 tokens.  The vocabulary is read from
     ``tokenizer_dir`` (default: the environment variable ``TOKENIZER_DIR``) once, on the
     driver.  A mark of the vocabulary in a text, such as its end-of-text string, is encoded
     as ordinary text, so that no text can end itself; with ``read_marks`` it gets its own id.
     """
     ranks = share_ranks(docs.sparkSession, tokenizer_dir)
     marks = vocabulary_marks(tokenizer_dir) if read_marks else ()
-    id_type = pa.int64()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = partial(encoding(ranks.value, marks).encode, allowed_special="all", disallowed_special=())
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encode(text or ""), END_ID], "<u4")
+                ids = np.array([*encode(text or ""), END_ID], id_type)
                 rows += [(doc_id, i, start, length, ids[start:start + length].tobytes())
                          for i, (start, length) in enumerate(cuts(len(ids), most))]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
-            types = (id_type, pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                                              names=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_slices(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from deckhand.llm.frames import durable, read_table, slices
+from deckhand.llm.frames import durable, in_slices, read_table, slices
 from deckhand.operators.membership import bounded_broadcast
 
 # A comment, a tag with its name and attributes, or a declaration.  In a quoted value, > is no end.
@@ -263,7 +263,7 @@ def template_parts(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (groups, keys, digests)],
                                              names=["part_of", "key", "page"])
 
-    found = pages.select("url", "html").mapInArrow(run, "part_of long, key long, page long")
+    found = in_slices(pages.select("url", "html")).mapInArrow(run, "part_of long, key long, page long")
     often = durable(found.groupBy("part_of", "key", "page").agg(F.lit(1).alias("one"))
                     .groupBy("part_of", "key").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES))
     groups = often.where("key = part_of").select("part_of", F.col("pages").alias("all_pages"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckhand.llm.frames import durable, read_table, slices
+from deckhand.llm.frames import durable, in_slices, read_table, slices
 from deckhand.llm.words import mix, runs, split_words, word_hashes
 from deckhand.operators.membership import BROADCAST_ROW_LIMIT, bounded_broadcast
 
@@ -92,7 +92,7 @@ def read_texts(docs: DataFrame) -> DataFrame:
                  pa.array([probes(s).tobytes() for s in sets], pa.binary())],
                 names=["doc_id", "text_hash", "size", "digest", "probes"])
 
-    return with_hash(docs.select("doc_id", "text")).mapInArrow(
+    return in_slices(with_hash(docs.select("doc_id", "text"))).mapInArrow(
         run, "doc_id long, text_hash long, size long, digest long, probes binary")
 
 

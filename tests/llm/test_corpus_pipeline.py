@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline
+from deckhand.llm.tokens import encoding, share_ranks
 from tests.llm.conftest import passage
 
 
@@ -17,6 +20,10 @@ def test_stages_keep_their_promises(spark, odd_docs, no_docs, tmp_path):
         if name == "odd":
             assert kept[0] == [0, 1, 2, 3, 4, 7, 8, 10] and kept[1] == [0, 1, 4, 7, 10]
             assert kept[3] == kept[4]
+            code = encoding(share_ranks(spark).value)
+            sequences = docs.toPandas().sort_values("offset").groupby("sequence_id").ids.apply(b"".join)
+            texts = "".join(code.decode(np.frombuffer(ids, "<u2").tolist()) for ids in sequences)
+            assert passage(4, 60) in texts and max(map(len, sequences)) <= 2 * 2048
 
 
 def test_copies_are_removed_by_row(spark):
