@@ -20,7 +20,7 @@ UNIFORM = 1 / 5000
 # longer texts than this, they see parts from beginning to end.
 LEARN_ROWS = 1000
 LEARN_TOTAL = 20_000
-LEARN_CHARS = 20_000
+LEARN_CHARS = 8000
 
 
 class Grams(NamedTuple):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deckhand.llm.frames import durable, in_slices, read_table, slices
 from deckhand.llm.words import mix, runs, split_words, word_hashes
-from deckhand.operators.membership import BROADCAST_ROW_LIMIT, bounded_broadcast
+from deckhand.operators.membership import bounded_broadcast
 
 SHINGLE_WORDS = 5
 # Two texts link when 100 times the shared shingles are at least this times all of theirs.
@@ -293,29 +293,24 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has ``a, b``.  In turn, the larger neighbours of every id are linked to its
     smallest neighbour, then the smaller ones, until nothing changes.  No step gathers a
-    component.  The root of a large one has very many neighbours: while the ids are few, their
-    smallest neighbours are broadcast; beyond that, adaptive execution splits such a root's rows.
+    component.  The root of a large one has very many neighbours, two numbers each; adaptive
+    execution splits its rows where they are too many for a task.
     """
     edges = durable(links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to"))
                     .distinct())
     before = None
-    count = edges.count()
-
-    def lookup(least: DataFrame) -> DataFrame:
-        return F.broadcast(least) if 2 * count <= BROADCAST_ROW_LIMIT else least
-
     while True:
         both = edges.union(edges.select("to", "id"))
         least = both.groupBy("id").agg(F.least(F.min("to"), F.col("id")).alias("root"))
-        larger = both.join(lookup(least), "id").where("to > id").select(F.col("to").alias("id"), F.col("root").alias("to"))
+        larger = both.join(least, "id").where("to > id").select(F.col("to").alias("id"), F.col("root").alias("to"))
         larger = larger.distinct()
         least = larger.groupBy("id").agg(F.min("to").alias("root"))
-        smaller = larger.join(lookup(least), "id").where("to <> root").select(F.col("to").alias("id"), F.col("root").alias("to"))
+        smaller = larger.join(least, "id").where("to <> root").select(F.col("to").alias("id"), F.col("root").alias("to"))
         edges = durable(smaller.union(least).distinct())
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "to"))).first()
         if now == before:
             return edges.withColumnRenamed("to", "root")
-        before, count = now, now[0]
+        before = now
 
 
 class SignatureTree:
