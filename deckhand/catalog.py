@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deckhand.plans import (
-    affinity, audiences, backtest, badges, baskets, competition, demand_model, demand_repair, forecast, price_index, pricing,
-    program, program_effect, repurchase, sellers, stock, stockouts, visits,
+    active_buyers, affinity, audiences, backtest, badges, baskets, competition, demand_model, demand_repair, forecast,
+    price_index, price_outliers, pricing, program, program_effect, repurchase, sellers, stock, stockouts, tier_moves, visits,
 )
 from deckhand.sources import loads
 from deckhand.streaming import events
@@ -122,6 +122,9 @@ JOBS: list[Job] = [
     Job("repurchase_curve", repurchase.run_repurchase_curve, repurchase.REPURCHASE_CURVE_SQL),
     Job("weekly_demand_repair", demand_repair.run_weekly_demand_repair),
     Job("demand_forecast_backtest", backtest.run_demand_forecast_backtest),
+    Job("active_buyers", active_buyers.run_active_buyers, active_buyers.ACTIVE_BUYERS_SQL),
+    Job("listing_price_outliers", price_outliers.run_listing_price_outliers, price_outliers.LISTING_PRICE_OUTLIERS_SQL),
+    Job("seller_tier_moves", tier_moves.run_seller_tier_moves, tier_moves.SELLER_TIER_MOVES_SQL),
     Job("table_preview", audiences.run_table_preview, audiences.TABLE_PREVIEW_SQL),
 ]
 

@@ -37,6 +37,8 @@ AS_OF = dt.date(2026, 4, 1)
 # GMV tiers of a seller business by mean monthly GMV, highest first.
 GMV_TIERS = [("Enterprise", 30000), ("Professional", 7500), ("Pre-Professional", 1000)]
 GMV_TIER_FLOOR = "Hobbyist"
+# Months over which the GMV of a tier is averaged.
+GMV_MONTHS = 3
 GOOD_SELLER_ORDER_STATUSES = ["Complete", "Partial Refund", "Full Refund"]
 
 # Names of the support-desk forms whose tickets concern sellers.
@@ -114,24 +116,23 @@ def _tier_order(tier: Column) -> Column:
     return expr.otherwise(len(GMV_TIERS) + 2)
 
 
+def marketplace_seller_orders(t: Tables, after: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Seller orders of marketplace checkouts, paid or refunded, ordered after ``after`` and up to ``until``."""
+    at = F.col("ordered_at_et")
+    marketplace = t.checkouts.filter(F.col("channel") == "Marketplace").select(F.col("id").alias("order_id"))
+    return t.seller_orders.filter(
+        (at > F.lit(after).cast("timestamp_ntz")) & (at <= F.lit(until).cast("timestamp_ntz"))
+        & F.col("seller_order_status").isin(GOOD_SELLER_ORDER_STATUSES)).join(marketplace, "order_id", "left_semi")
+
+
 def seller_gmv_cohorts(t: Tables, as_of: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
     """Per seller business: 90-day GMV / 3, contact fields (each its own max) and a tier."""
-    lo = F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 91 DAYS")
-    hi = F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAYS")
-    marketplace = t.checkouts.filter(F.col("channel") == "Marketplace").select(
-        F.col("id").alias("order_id"))
-    per_seller = (
-        t.seller_orders.filter(
-            (F.col("ordered_at_et") > lo) & (F.col("ordered_at_et") <= hi)
-            & F.col("seller_order_status").isin(GOOD_SELLER_ORDER_STATUSES))
-        .join(marketplace, "order_id", "left_semi")
-        .groupBy("seller_id")
-        .agg(F.sum("order_amount_usd").alias("gmv"))
-    )
+    orders = marketplace_seller_orders(t, as_of - dt.timedelta(days=91), as_of - dt.timedelta(days=1))
+    per_seller = orders.groupBy("seller_id").agg(F.sum("order_amount_usd").alias("gmv"))
     sellers = t.sellers.select(
         F.col("id").alias("seller_id"), "entity_id", "key", "entity_name",
         "contact_person_name", "contact_phone_number", "contact_email")
-    avg = (F.sum("gmv") / F.lit(3)).cast("decimal(38,6)")
+    avg = (F.sum("gmv") / F.lit(GMV_MONTHS)).cast("decimal(38,6)")
     out = (
         per_seller.join(sellers, "seller_id")
         .groupBy("entity_id")
