@@ -9,10 +9,10 @@ Jobs
 ``seller_profile_refresh``  rebuild the profile for a period and merge it by seller id into
                             the stored profile table; rerunning a period replaces its rows.
 
-Metrics are one aggregate per seller over items joined to their seller order on
-``seller_order_id``; both sides are filtered to the period at the scan.  The
-profile joins the seller dimension to three per-seller aggregates (this period,
-last year, roster), all keyed by seller id, so each is one row per seller.
+Items are joined to their seller order, both filtered to the period at the scan, and reduced
+to one row per order and day, then to one per seller, so that no distinct count
+copies item rows.  The profile joins the seller dimension to per-seller aggregates
+(this period, SKUs, last year) and to the roster.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckhand.functions.columns import game_match, game_other, parse_loose_date
@@ -67,30 +67,39 @@ def _sum_if(cond: Column, value: str) -> Column:
 
 def seller_period_metrics(t: Tables, start: dt.date = PERIOD_START,
                           end: dt.date = PERIOD_END) -> DataFrame:
-    """Per seller: GMV and unit splits, game GMVs, first and last sale, days and orders."""
-    rows = _period_items(t, start, end)
+    """Per seller: GMV and unit splits, game GMVs, first and last sale, days and orders, and Direct GMV."""
     yes, no = F.lit(True), F.lit(False)
     sealed, singles = F.col("is_sealed") == yes, F.col("is_sealed") == no
     live = (F.col("so_marketplace") == yes) & (F.col("so_direct") == no)
-    money = "decimal(28,2)"
-    games = [_sum_if(game_match("product_line", b), "total_usd").cast(money).alias(name)
-             for b, name in GAME_COLUMNS.items()]
-    return rows.groupBy("seller_id").agg(
-        F.sum("total_usd").alias("gmv"),
-        _sum_if(singles, "total_usd").cast(money).alias("singles_gmv"),
-        _sum_if(sealed, "total_usd").cast(money).alias("sealed_gmv"),
-        F.sum("quantity").alias("units"),
-        _sum_if(singles, "quantity").cast("bigint").alias("singles_units"),
-        _sum_if(sealed, "quantity").cast("bigint").alias("sealed_units"),
-        _sum_if(live, "total_usd").cast(money).alias("live_gmv"),
-        *games,
-        _sum_if(game_other("product_line"), "total_usd").cast(money).alias("other_gmv"),
-        F.min("ordered_at_et").alias("first_sale_at"),
-        F.max("ordered_at_et").alias("last_sale_at"),
-        F.countDistinct(F.to_date("ordered_at_et")).alias("selling_days"),
-        F.countDistinct("seller_order_id").alias("order_count"),
-        _sum_if(F.col("is_direct_order") == yes, "total_usd").cast(money).alias("direct_gmv"),
-        F.countDistinct("product_condition_id").alias("skus_sold"),
+    money = {
+        "gmv": F.sum("total_usd"),
+        "singles_gmv": _sum_if(singles, "total_usd"),
+        "sealed_gmv": _sum_if(sealed, "total_usd"),
+        "live_gmv": _sum_if(live, "total_usd"),
+        **{name: _sum_if(game_match("product_line", b), "total_usd") for b, name in GAME_COLUMNS.items()},
+        "other_gmv": _sum_if(game_other("product_line"), "total_usd"),
+        "direct_gmv": _sum_if(F.col("is_direct_order") == yes, "total_usd"),
+    }
+    units = {"units": F.sum("quantity"), "singles_units": _sum_if(singles, "quantity"),
+             "sealed_units": _sum_if(sealed, "quantity")}
+    # Items arrive together by seller order.  Most orders give one row here, and those with items
+    # of several days count once, on the first.
+    order_days = _period_items(t, start, end).groupBy(
+        "seller_id", "seller_order_id", F.to_date("ordered_at_et").alias("day")
+    ).agg(*(total.alias(name) for name, total in {**money, **units}.items()),
+          F.min("ordered_at_et").alias("first_sale_at"), F.max("ordered_at_et").alias("last_sale_at"),
+    ).withColumn("is_first", F.col("day") == F.min("day").over(Window.partitionBy("seller_order_id")))
+
+    def again(name: str) -> Column:
+        return F.sum(name).cast("decimal(28,2)" if name in money else "bigint").alias(name)
+
+    return order_days.groupBy("seller_id").agg(
+        *map(again, ["gmv", "singles_gmv", "sealed_gmv", *units, "live_gmv", *GAME_COLUMNS.values(), "other_gmv"]),
+        F.min("first_sale_at").alias("first_sale_at"),
+        F.max("last_sale_at").alias("last_sale_at"),
+        F.countDistinct("day").alias("selling_days"),
+        F.count_if("is_first").alias("order_count"),
+        again("direct_gmv"),
     )
 
 
@@ -113,6 +122,8 @@ def seller_profile(t: Tables, start: dt.date = PERIOD_START, end: dt.date = PERI
                    as_of: dt.date = AS_OF) -> DataFrame:
     """One row per seller that is neither an employee nor a test account (both exactly false)."""
     cur = seller_period_metrics(t, start, end)
+    skus = _period_items(t, start, end).groupBy("seller_id").agg(
+        F.countDistinct("product_condition_id").alias("skus_sold"))
     prior = _period_items(t, _year_before(start), _year_before(end)).groupBy("seller_id").agg(
         F.sum("total_usd").alias("prior_year_gmv"))
     roster = t.program_roster.select(
@@ -161,7 +172,7 @@ def seller_profile(t: Tables, start: dt.date = PERIOD_START, end: dt.date = PERI
     def pct(c: str) -> Column:
         return F.when(total > 0, F.round(F.col(c) / total * 100, 1)).otherwise(F.lit(0)).cast("double")
 
-    out = base.join(cur, "seller_id", "left").join(prior, "seller_id", "left") \
+    out = base.join(cur, "seller_id", "left").join(skus, "seller_id", "left").join(prior, "seller_id", "left") \
         .join(roster, "seller_key", "left")
     games = list(GAME_COLUMNS.values()) + ["other_gmv"]
     return out.select(
@@ -218,7 +229,7 @@ def stored_seller_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_seller_period_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return seller_period_metrics(Tables(spark, root)).drop("direct_gmv", "skus_sold")
+    return seller_period_metrics(Tables(spark, root)).drop("direct_gmv")
 
 
 def run_seller_profile(spark: SparkSession, root: str) -> DataFrame:
