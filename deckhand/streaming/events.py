@@ -213,16 +213,16 @@ def streaming_funnel_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 # Approximate distinct viewers -------------------------------------------------------------
 
-def approx_distinct_viewers(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct viewers per product and Monday week.
+def approx_distinct_viewers(t: Tables, precision: int = 14) -> DataFrame:
+    """Estimated distinct viewers per product and Monday week.
 
-    Each task keeps a fixed-size sketch per group and sketches merge across tasks, so
-    memory does not grow with the number of viewers; ``rsd`` is the relative standard
-    deviation of the estimate.
+    Sketches merge across tasks and have a fixed greatest size, so memory does not grow with the
+    number of viewers.  They start small, since most products have few viewers in a week.
+    ``precision`` is the binary logarithm of that size; 14 gives a standard error under 1 %.
     """
     views = t.product_views.withColumn("viewer", viewer_id())
-    return views.groupBy("product_id", F.trunc(F.to_date("timestamp"), "week").alias(
-        "week_start_date")).agg(F.approx_count_distinct("viewer", rsd).alias("approx_viewers"))
+    return views.groupBy("product_id", F.trunc(F.to_date("timestamp"), "week").alias("week_start_date")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("viewer", F.lit(precision))).alias("approx_viewers"))
 
 
 def run_approx_distinct_viewers(spark: SparkSession, root: str) -> DataFrame:
