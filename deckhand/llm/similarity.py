op8_similarity_join: hash shingles more cheaply and skip pairs of unlike texts

Symptom: Finding similar texts spent most of its CPU in Python, and its longest task grew from 1 to 8 s with five times the input.
Evidence: Every shingle was mixed five times and sorted through a hash table; in large groups of texts, nearly all pairs were intersected although they share little.
Fix: Mix each shingle once, sort it directly, and compare the bitmaps of eight by eight texts before intersecting any pair.
Effect: at 0.6 GB of input CPU 561 -> 554 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 17640 -> 6718 s, shuffle 13.56 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 1019 -> 329 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 0.6 GB of input CPU 1434 -> 465 s, shuffle 0.75 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 912 -> 85 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.llm.frames import durable, in_slices, read_table, slices
-from deckhand.llm.words import mix, runs, split_words, word_hashes
+from deckhand.llm.words import BASE, mix, runs, split_words, word_hashes
 from deckhand.operators.membership import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -42,12 +42,13 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
         hashes = word_hashes(words)
         counts = np.bincount(words.row, minlength=len(part))
         ends = np.cumsum(counts)
-        rolled = np.full(max(len(hashes) - SHINGLE_WORDS + 1, 0), SHINGLE_WORDS, np.uint64)
+        rolled = np.zeros(max(len(hashes) - SHINGLE_WORDS + 1, 0), np.uint64)
         for i in range(SHINGLE_WORDS):
-            rolled = mix(rolled + hashes[i:len(rolled) + i])
+            rolled = rolled * np.uint64(BASE) + hashes[i:len(rolled) + i]
+        rolled = mix(rolled)
         for begin, end in zip((ends - counts).tolist(), ends.tolist(), strict=True):
             if end - begin >= SHINGLE_WORDS:
-                out.append(np.unique(rolled[begin:end - SHINGLE_WORDS + 1]))
+                out.append(distinct(rolled[begin:end - SHINGLE_WORDS + 1]))
             else:
                 short = np.full(int(end > begin), end - begin, np.uint64)
                 for i in range(begin, end):
@@ -56,6 +57,14 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The same as ``np.unique``, which first fills a hash table and so takes several times as long."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    return hashes[new]
+
+
 def least_shared(size: np.ndarray | int) -> np.ndarray | int:
     """Shingles that a set of this size shares with any set that it links to, at least."""
     return (size * LEAST_PERCENT + 99) // 100
@@ -86,7 +95,7 @@ def read_texts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets([text or "" for text in batch.column(1).to_pylist()])
-            digests = [int(mix(s).sum(dtype=np.uint64) >> np.uint64(1)) for s in sets]
+            digests = [int(s.sum(dtype=np.uint64) >> np.uint64(1)) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.int64()),
                  pa.array([probes(s).tobytes() for s in sets], pa.binary())],
@@ -331,8 +340,10 @@ class SignatureTree:
             filled = np.zeros(bits, bool)
             filled[sets[i] % np.uint64(bits)] = True
             level[row] = np.packbits(filled)
+        level = level.view(np.uint64)
         low = high = sizes[order]
         lost = low - np.bitwise_count(level).sum(axis=1)
+        self.own = level, low, lost
         # Levels from the leaves up: bitmaps, least and greatest size, greatest loss.
         self.levels = []
         width = LEAF_TEXTS
@@ -364,6 +375,15 @@ class SignatureTree:
     def texts(self, leaf: int) -> list[int]:
         return self.members[leaf * LEAF_TEXTS:(leaf + 1) * LEAF_TEXTS].tolist()
 
+    def likely_pairs(self, x: int, y: int) -> list[tuple[int, int]]:
+        """Pairs of sets in two leaves, or in one, that may link by their own bitmaps."""
+        bitmaps, sizes, lost = self.own
+        i, j = (slice(leaf * LEAF_TEXTS, (leaf + 1) * LEAF_TEXTS) for leaf in (x, y))
+        shared = np.bitwise_count(bitmaps[i, None] & bitmaps[j]).sum(axis=2) + np.minimum(lost[i, None], lost[j])
+        likely = 100 * shared >= LEAST_PERCENT * (sizes[i, None] + sizes[j] - shared)
+        a, b = np.nonzero(np.tril(likely, -1) if x == y else likely)
+        return list(zip(self.members[i][a].tolist(), self.members[j][b].tolist(), strict=True))
+
     def compare(self, a: int, b: int) -> None:
         """Unite two sets if they link; nothing is computed if they are connected already."""
         root, other = self.find(a), self.find(b)
@@ -386,10 +406,8 @@ class SignatureTree:
         if x != y and (self.connected(level, x, y) or not self.may_link(level, x, y)):
             return
         if not level:
-            left, right = self.texts(x), self.texts(y)
-            for i, a in enumerate(left):
-                for b in left[:i] if x == y else right:
-                    self.compare(a, b)
+            for a, b in self.likely_pairs(x, y):
+                self.compare(a, b)
         else:
             last = len(self.levels[level - 1][0])
             left, right = (range(k * FANOUT, min((k + 1) * FANOUT, last)) for k in (x, y))
